@@ -71,6 +71,7 @@ def sliding_windows(
     x: Column,
     y: Column,
     block: int = 4096,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """For every row at position i >= ``window``: ``x`` of rows i-window .. i-1
     in order, and ``y`` of row i.
@@ -79,11 +80,13 @@ def sliding_windows(
     rows of each block are copied into the next block, so every block holds
     all it needs and blocks are processed independently.  Values are wrapped
     in structs before collecting so that nulls keep their place.
-    Returns ``keys..., position, x (array), y``.
+    Returns ``keys..., position, x (array), y, extra...`` where ``extra``
+    columns are taken from row i.
     """
     assert block >= window
     keys = list(keys)
-    base = df.select(*keys, F.col(position).alias("_p"), F.struct(x.alias("v")).alias("_x"), y.alias("_y"))
+    extra = list(extra)
+    base = df.select(*keys, *extra, F.col(position).alias("_p"), F.struct(x.alias("v")).alias("_x"), y.alias("_y"))
     base = base.withColumn("_blk", F.floor(F.col("_p") / block)).withColumn("_carry", F.lit(False))
     carried = base.where((F.col("_p") % block) >= block - window).withColumn("_blk", F.col("_blk") + 1).withColumn(
         "_carry", F.lit(True)
@@ -97,6 +100,7 @@ def sliding_windows(
         F.col("_p").alias(position),
         F.transform("_win", lambda s: s["v"]).alias("x"),
         F.col("_y").alias("y"),
+        *extra,
     )
 
 
@@ -150,3 +154,36 @@ def smallest_by_key(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -
             break
         threshold = min(1.0, threshold * 2)
     return cand.orderBy("_u", *key_cols).limit(n).drop("_u")
+
+
+def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False) -> DataFrame:
+    """Cumulative sums of ``sum_cols`` over the distinct values of
+    ``order_col`` (ties summed together), plus ``rank`` (1-based index of the
+    distinct value in the order).
+
+    The input is first reduced to one row per distinct value; the running
+    sums are then computed inside order-preserving range slices of the value
+    with per-slice offsets, so no single task sorts the whole table.
+    """
+    from tabwright.operators.quantiles import range_bucket
+
+    sum_cols = list(sum_cols)
+    per_value = df.groupBy(order_col).agg(*[F.sum(c).alias(c) for c in sum_cols]).withColumn("_one", F.lit(1))
+    b = range_bucket(F.col(order_col).cast("double"))
+    per_value = per_value.withColumn("_b", -b if descending else b)
+    cols = [*sum_cols, "_one"]
+    slices = per_value.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    # one row per non-empty slice: a bounded table whatever the data size
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    for c in cols:
+        slices = slices.withColumn(f"_o_{c}", F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)))
+    joined = per_value.join(F.broadcast(slices.select("_b", *[f"_o_{c}" for c in cols])), "_b")
+    o = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    inside = Window.partitionBy("_b").orderBy(o).rowsBetween(Window.unboundedPreceding, 0)
+    out = joined.select(
+        order_col,
+        *[F.col(c).alias(f"{c}_here") for c in sum_cols],
+        *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(c) for c in sum_cols],
+        (F.sum("_one").over(inside) + F.col("_o__one")).cast("int").alias("rank"),
+    )
+    return out
