@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.operators.quantiles import quantile_columns
+from tabwright.operators.quantiles import quantiles
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -59,12 +59,19 @@ class Fence:
         return (x >= F.lit(self.lo)) & (x <= F.lit(self.hi))
 
 
+def iqr_fence_and_count(df: DataFrame, column: str) -> tuple[Fence, int]:
+    """Q1 and Q3 (linear interpolation) of ``column`` and its non-null
+    count, from one order-statistics job; two scalars and a count."""
+    long = quantiles(df, [], column, [0.25, 0.75])
+    rows = {r["q"]: (r["value"], r["n"]) for r in long.collect()}
+    if not rows:
+        return Fence(column, None, None), 0
+    return Fence(column, rows[0.25][0], rows[0.75][0]), int(rows[0.25][1])
+
+
 def iqr_fence(df: DataFrame, column: str) -> Fence:
     """Q1 and Q3 (linear interpolation) of ``column``; two scalars."""
-    row = quantile_columns(df, [], column, {"q1": 0.25, "q3": 0.75}).first()
-    if row is None:
-        return Fence(column, None, None)
-    return Fence(column, row["q1"], row["q3"])
+    return iqr_fence_and_count(df, column)[0]
 
 
 def iqr_filter(df: DataFrame, column: str) -> tuple[DataFrame, Fence]:
@@ -80,19 +87,26 @@ def iqr_trim_chain(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, li
     the steps cannot be merged.  The survivors of step k are the input
     filtered by the k fences so far; every step re-reads the (persisted or
     materialised) input with all earlier fences as pushed-down literal
-    predicates, so the plan never grows deeper than one filter.
+    predicates, so the plan never grows deeper than one filter.  Each step
+    is one job: the quantile pass also yields the step's row count, and the
+    rows a step removed are the difference to the next step's count.
 
-    Returns the survivors and, per step, ``(fence, rows_in, removed)``.
+    The columns must hold no nulls.  Returns the survivors and, per step,
+    ``(fence, rows_in, removed)``.
     """
     keep = F.lit(True)
-    audit: list[tuple[Fence, int, int]] = []
+    fences: list[Fence] = []
+    counts: list[int] = []
     for c in columns:
-        current = df.where(keep)
-        fence = iqr_fence(current, c)
-        row = current.agg(F.count(F.lit(1)).alias("n"), F.count_if(fence.keep()).alias("k")).first()
-        audit.append((fence, int(row["n"]), int(row["n"]) - int(row["k"])))
+        fence, n = iqr_fence_and_count(df.where(keep), c)
+        fences.append(fence)
+        counts.append(n)
         keep = keep & fence.keep()
-    return df.where(keep), audit
+    survivors = df.where(keep)
+    final = survivors.count() if columns else 0
+    nxt = counts[1:] + [final]
+    audit = [(f, n, n - m) for f, n, m in zip(fences, counts, nxt)]
+    return survivors, audit
 
 
 def collapse_rare(df: DataFrame, column: str, limit: int, other: str) -> tuple[DataFrame, DataFrame]:
@@ -126,15 +140,3 @@ def seeded_uniform(seed: int, *key_cols: str | Column) -> Column:
     # 53 random bits → [0, 1)
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
-
-def occurrence_index(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Number the copies of identical rows 0, 1, ... so that repeated rows
-    become distinct occurrences (row content + index is a unique key).
-
-    Partitioned by the full row, so copies of one row share a task but
-    different rows spread over all tasks.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*key_cols).orderBy(F.lit(1))
-    return df.withColumn("_occurrence", F.row_number().over(w) - 1)
