@@ -1,0 +1,235 @@
+"""Extremely randomised trees for regression (Geurts, Ernst and Wehenkel,
+2006), grown level by level with DataFrame aggregations.
+
+No bootstrap: every tree sees every training row.  At each node every
+feature gets one threshold drawn uniformly between the node's minimum and
+maximum of that feature, and the candidate with the largest drop in squared
+error wins.  Nodes stop at ``max_depth``, when they hold fewer than
+``min_split`` rows, when the target is constant, or when no feature varies.
+
+Training state is a long table ``(tree, node, y, features...)`` holding one
+row per (training row, tree) that still sits in an open node.  Each level
+costs two grouped aggregations keyed by ``(tree, node)`` (node ranges, then
+left-side sums for every feature's threshold) and one join to move rows to
+their children; thresholds are drawn from a seeded hash of (tree, node,
+feature), so no per-node state passes through the driver.  Every level's
+plan refers to the previous level's rows several times, so each level's
+rows are checkpointed (written to the shared checkpoint folder), which keeps
+the plan a fixed size and lets a lost executor resume from the last level.
+
+Prediction broadcasts the fitted node arrays (at most
+``trees · (2^(max_depth+1) - 1)`` nodes, checked) and walks all trees for a
+whole Arrow batch at once.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_NODES = 4_000_000
+
+
+def _uniform(seed: int, tree: Column, node: Column, feature: int) -> Column:
+    """Uniform in (0, 1) from a seeded hash; strictly inside the interval."""
+    h = F.xxhash64(F.lit(seed), tree, node, F.lit(feature))
+    return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
+
+
+@dataclass
+class ExtraTreesModel:
+    """Fitted trees as node arrays: heap-numbered nodes (children of n are
+    2n+1 and 2n+2), split feature and threshold, leaf flag and value."""
+
+    features: list[str]
+    nodes: pd.DataFrame  # tree, node, feature, threshold, is_leaf, value
+    max_depth: int
+
+    @property
+    def num_trees(self) -> int:
+        return int(self.nodes["tree"].max()) + 1 if len(self.nodes) else 0
+
+    def _arrays(self):
+        out = []
+        for _, g in self.nodes.sort_values(["tree", "node"]).groupby("tree", sort=True):
+            out.append((
+                g["node"].to_numpy(np.int64),
+                g["feature"].fillna(-1).to_numpy(np.int64),
+                g["threshold"].fillna(0.0).to_numpy(np.float64),
+                g["is_leaf"].to_numpy(bool),
+                g["value"].fillna(0.0).to_numpy(np.float64),
+            ))
+        return out
+
+    def predict_matrix(self, x: np.ndarray) -> np.ndarray:
+        return _walk(self._arrays(), self.max_depth, x)
+
+    def predict_column(self, spark: SparkSession) -> Column:
+        """The mean of the trees' predictions as a column expression over the
+        model's feature columns (in the fitted order)."""
+        if len(self.nodes) > MAX_BROADCAST_NODES:
+            raise ValueError("model too large to broadcast")
+        arrays = spark.sparkContext.broadcast(self._arrays())
+        depth = self.max_depth
+
+        @F.pandas_udf("double")
+        def predict(x: pd.Series) -> pd.Series:
+            m = np.vstack(x.to_numpy()).astype(np.float64) if len(x) else np.zeros((0, 1))
+            return pd.Series(_walk(arrays.value, depth, m))
+
+        return predict(F.array(*[F.col(c).cast("double") for c in self.features]))
+
+    def save(self, path: str, spark: SparkSession) -> None:
+        spark.createDataFrame(self.nodes).write.mode("overwrite").parquet(f"{path}/nodes")
+        meta = spark.createDataFrame([(json.dumps({"features": self.features, "max_depth": self.max_depth}),)], "meta string")
+        meta.write.mode("overwrite").parquet(f"{path}/meta")
+
+    @staticmethod
+    def load(path: str, spark: SparkSession) -> ExtraTreesModel:
+        meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
+        nodes = spark.read.parquet(f"{path}/nodes").toPandas()
+        return ExtraTreesModel(meta["features"], nodes, int(meta["max_depth"]))
+
+
+def _walk(arrays, depth: int, x: np.ndarray) -> np.ndarray:
+    n = x.shape[0]
+    total = np.zeros(n)
+    rows = np.arange(n)
+    for ids, feat, thr, leaf, val in arrays:
+        cur = np.zeros(n, dtype=np.int64)
+        for _ in range(depth + 1):
+            idx = np.searchsorted(ids, cur)
+            go = ~leaf[idx]
+            if not go.any():
+                break
+            f = np.where(go, feat[idx], 0)
+            xv = x[rows, f]
+            child = np.where(xv <= thr[idx], 2 * cur + 1, 2 * cur + 2)
+            cur = np.where(go, child, cur)
+        total += val[np.searchsorted(ids, cur)]
+    return total / max(len(arrays), 1)
+
+
+def fit_extra_trees(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    num_trees: int = 24,
+    max_depth: int = 12,
+    min_split: int = 2,
+    seed: int = 17,
+) -> ExtraTreesModel:
+    """Grow ``num_trees`` extremely randomised regression trees.
+
+    Constraint propagation is switched off while the trees grow: the split
+    expressions (a threshold and three sums per feature) make Catalyst's
+    constraint inference blow up, and no filter here benefits from it.
+    """
+    spark = train.sparkSession
+    key = "spark.sql.constraintPropagation.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return _grow(train, list(features), label, num_trees, max_depth, min_split, seed)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _grow(train: DataFrame, features: list[str], label: str, num_trees: int, max_depth: int,
+          min_split: int, seed: int) -> ExtraTreesModel:
+    spark = train.sparkSession
+    p = len(features)
+    fcols = [f"f{i}" for i in range(p)]
+    base = train.select(
+        F.col(label).cast("double").alias("y"), *[F.col(c).cast("double").alias(fc) for c, fc in zip(features, fcols)]
+    ).na.drop()
+    parts = spark.sparkContext.defaultParallelism
+    trees = F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree")
+    state = base.select(trees, F.lit(0).cast("long").alias("node"), "y", *fcols)
+    # hash-partitioned by (tree, node): the per-node aggregations and the
+    # joins with the per-node tables below need no further shuffle of the
+    # training rows
+    state = state.repartition(parts, "tree", "node").persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+    node_parts: list[pd.DataFrame] = []
+
+    for depth in range(max_depth + 1):
+        stats = state.groupBy("tree", "node").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+            *[F.min(fc).alias(f"lo{i}") for i, fc in enumerate(fcols)],
+            *[F.max(fc).alias(f"hi{i}") for i, fc in enumerate(fcols)],
+        )
+        sse = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+        varies = F.lit(False)
+        for i in range(p):
+            varies = varies | (F.col(f"hi{i}") > F.col(f"lo{i}"))
+        open_ = (F.col("n") >= min_split) & (sse > 1e-12 * F.greatest(F.lit(1.0), F.col("syy"))) & varies
+        if depth == max_depth:
+            open_ = F.lit(False)
+        thr_cols = []
+        for i in range(p):
+            lo, hi = F.col(f"lo{i}"), F.col(f"hi{i}")
+            t = lo + _uniform(seed, F.col("tree"), F.col("node"), i) * (hi - lo)
+            t = F.when(t >= hi, lo).otherwise(t)
+            thr_cols.append(F.when(hi > lo, t).alias(f"t{i}"))
+        cand = stats.select("tree", "node", "n", "sy", "syy", open_.alias("open"), *thr_cols)
+        cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
+
+        open_nodes = cand.where("open").select("tree", "node", *[f"t{i}" for i in range(p)])
+        joined = state.join(open_nodes, ["tree", "node"])
+        below = [F.col(fc) <= F.col(f"t{i}") for i, fc in enumerate(fcols)]
+        left = joined.groupBy("tree", "node").agg(
+            *[F.count_if(b).alias(f"ln{i}") for i, b in enumerate(below)],
+            *[F.sum(F.when(b, F.col("y")).otherwise(0.0)).alias(f"ls{i}") for i, b in enumerate(below)],
+            *[F.sum(F.when(b, F.col("y") * F.col("y")).otherwise(0.0)).alias(f"lq{i}") for i, b in enumerate(below)],
+        )
+        scored = cand.where("open").join(left, ["tree", "node"])
+        gains = []
+        for i in range(p):
+            ln, ls, lq = F.col(f"ln{i}"), F.col(f"ls{i}"), F.col(f"lq{i}")
+            rn, rs, rq = F.col("n") - ln, F.col("sy") - ls, F.col("syy") - lq
+            child = (lq - ls * ls / ln) + (rq - rs * rs / rn)
+            ok = F.col(f"t{i}").isNotNull() & (ln > 0) & (rn > 0)
+            gains.append(F.when(ok, F.col("syy") - F.col("sy") * F.col("sy") / F.col("n") - child))
+        best = F.array_max(F.array(*[
+            F.struct(F.coalesce(g, F.lit(float("-inf"))).alias("g"), F.lit(-i).alias("neg_i")) for i, g in enumerate(gains)
+        ]))
+        thresholds = F.array(*[F.col(f"t{i}") for i in range(p)])
+        splits = scored.select("tree", "node", (-best["neg_i"]).alias("feature"), best["g"].alias("gain"), thresholds.alias("_ts"))
+        splits = splits.where(F.col("gain") > F.lit(float("-inf"))).select(
+            "tree", "node", "feature", F.element_at("_ts", F.col("feature") + 1).alias("threshold")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+
+        # one row per node of this level: the fitted model itself
+        level_nodes = cand.select("tree", "node", (F.col("sy") / F.col("n")).alias("value")).join(
+            splits, ["tree", "node"], "left"
+        ).toPandas()
+        level_nodes["is_leaf"] = level_nodes["feature"].isna()
+        node_parts.append(level_nodes)
+        if not (~level_nodes["is_leaf"]).any():
+            cand.unpersist()
+            splits.unpersist()
+            break
+
+        moved = state.join(splits, ["tree", "node"])
+        x_at = F.element_at(F.array(*[F.col(fc) for fc in fcols]), F.col("feature") + 1)
+        child = F.when(x_at <= F.col("threshold"), F.col("node") * 2 + 1).otherwise(F.col("node") * 2 + 2)
+        nxt = moved.select("tree", child.alias("node"), "y", *fcols).repartition(parts, "tree", "node")
+        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK).checkpoint(eager=True)
+        cand.unpersist()
+        splits.unpersist()
+        state.unpersist()
+        state = nxt
+    state.unpersist()
+
+    nodes = pd.concat(node_parts, ignore_index=True)
+    nodes = nodes.astype({"tree": "int64", "node": "int64", "is_leaf": bool, "value": "float64"})
+    nodes["feature"] = pd.array(nodes["feature"], dtype="Int64")
+    nodes["threshold"] = nodes["threshold"].astype("float64")
+    return ExtraTreesModel(features, nodes[["tree", "node", "feature", "threshold", "is_leaf", "value"]], max_depth)
