@@ -323,8 +323,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             n = F.col(f"n_{lo}_{hi}")
             denom = F.col(f"sa_{lo}_{hi}") * F.col(f"sb_{lo}_{hi}")
             r = F.when((n >= 2) & (denom > 0), F.col(f"c_{lo}_{hi}") / denom)
-            # guard rounding just outside [-1, 1]
-            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            # guard rounding just outside [-1, 1]; least/greatest skip
+            # nulls, so an undefined r must stay null explicitly
+            r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), n.cast("long").alias("n"), r.alias("r")))
     out = one.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
     return out.withColumn("abs_r", F.abs("r"))

@@ -281,8 +281,19 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_by_name(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read header CSV as text, match columns by header name, then cast to
-    the declared types (never by position)."""
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    the declared types (never by position).
+
+    An unquoted empty field reads as null and a quoted ``""`` as empty
+    text; the null marker is set to a NUL character so that no real text
+    is mistaken for null.
+    """
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("inferSchema", "false")
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
