@@ -1,0 +1,384 @@
+"""Small recurrent and convolutional forecasters trained data-parallel.
+
+Models map a window of shape (steps, channels) to k outputs through one cell
+layer (LSTM, GRU or a 1-D convolution over time, or two stacked LSTMs), then
+Dense(8, ReLU) and Dense(k, linear).  Forward and backward passes are
+written out in NumPy for these fixed cells.
+
+Training is federated averaging (McMahan et al., 2017): each epoch the
+current weights of every series key are broadcast, each (key, shard) group
+of training windows runs one epoch of Adam on mini-batches from those
+weights in a grouped-map task, and the shard weights are averaged by
+window count.  Shards come from a hash of the window's time, with a fixed
+count per key, so results do not depend on the cluster's partitioning.
+"""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DENSE_UNITS = 8
+
+
+def _sig(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+
+
+def _glorot(rng, fan_in, fan_out):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=(fan_in, fan_out))
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """``cell`` is 'lstm', 'gru', 'conv' or 'lstm2'; ``units`` the cell
+    width (a pair for 'lstm2'); ``conv_activation`` 'linear' or 'relu'."""
+
+    cell: str
+    steps: int
+    channels: int
+    outputs: int
+    units: tuple = (64,)
+    conv_activation: str = "linear"
+
+
+def init_params(arch: Architecture, seed: int) -> dict:
+    rng = np.random.default_rng(seed)
+    p: dict[str, np.ndarray] = {}
+    d = arch.channels
+    if arch.cell in ("lstm", "lstm2"):
+        sizes = list(arch.units)
+        for layer, h in enumerate(sizes):
+            p[f"W{layer}"] = _glorot(rng, d, 4 * h)
+            q, _ = np.linalg.qr(rng.normal(size=(4 * h, h)))
+            p[f"U{layer}"] = q.T  # orthonormal rows
+            b = np.zeros(4 * h)
+            b[h:2 * h] = 1.0  # forget-gate bias starts at 1
+            p[f"b{layer}"] = b
+            d = h
+        last = sizes[-1]
+    elif arch.cell == "gru":
+        h = arch.units[0]
+        p["W0"] = _glorot(rng, d, 3 * h)
+        p["U0"] = _glorot(rng, h, 3 * h)
+        p["b0"] = np.zeros(3 * h)
+        p["c0"] = np.zeros(3 * h)
+        last = h
+    elif arch.cell == "conv":
+        h = arch.units[0]
+        p["K"] = _glorot(rng, 2 * d, h)
+        p["kb"] = np.zeros(h)
+        last = (arch.steps - 1) * h
+    else:
+        raise ValueError(arch.cell)
+    p["D1"] = _glorot(rng, last, DENSE_UNITS)
+    p["d1"] = np.zeros(DENSE_UNITS)
+    p["D2"] = _glorot(rng, DENSE_UNITS, arch.outputs)
+    p["d2"] = np.zeros(arch.outputs)
+    return p
+
+
+def _lstm_forward(x, W, U, b):
+    n, t_steps, _ = x.shape
+    h_size = U.shape[0]
+    h = np.zeros((n, h_size))
+    c = np.zeros((n, h_size))
+    cache = []
+    hs = []
+    for t in range(t_steps):
+        z = x[:, t, :] @ W + h @ U + b
+        i = _sig(z[:, :h_size])
+        f = _sig(z[:, h_size:2 * h_size])
+        g = np.tanh(z[:, 2 * h_size:3 * h_size])
+        o = _sig(z[:, 3 * h_size:])
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        h_new = o * tc
+        cache.append((x[:, t, :], h, c, i, f, g, o, tc))
+        h, c = h_new, c_new
+        hs.append(h)
+    return np.stack(hs, axis=1), cache
+
+
+def _lstm_backward(dhs, cache, W, U):
+    """``dhs`` is the loss gradient with respect to every step's output."""
+    h_size = U.shape[0]
+    dW = np.zeros_like(W)
+    dU = np.zeros_like(U)
+    db = np.zeros(W.shape[1])
+    n = dhs.shape[0]
+    dx = np.zeros((n, len(cache), W.shape[0]))
+    dh_next = np.zeros((n, h_size))
+    dc_next = np.zeros((n, h_size))
+    for t in reversed(range(len(cache))):
+        xt, h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t, :] + dh_next
+        dc = dc_next + dh * o * (1 - tc * tc)
+        dz = np.concatenate([
+            dc * g * i * (1 - i),
+            dc * c_prev * f * (1 - f),
+            dc * i * (1 - g * g),
+            dh * tc * o * (1 - o),
+        ], axis=1)
+        dW += xt.T @ dz
+        dU += h_prev.T @ dz
+        db += dz.sum(axis=0)
+        dx[:, t, :] = dz @ W.T
+        dh_next = dz @ U.T
+        dc_next = dc * f
+    return dx, dW, dU, db
+
+
+def _gru_forward(x, W, U, b, c):
+    """GRU with the reset gate applied after the recurrent product."""
+    n, t_steps, _ = x.shape
+    h_size = U.shape[0]
+    h = np.zeros((n, h_size))
+    cache = []
+    for t in range(t_steps):
+        xw = x[:, t, :] @ W + b
+        hu = h @ U + c
+        z = _sig(xw[:, :h_size] + hu[:, :h_size])
+        r = _sig(xw[:, h_size:2 * h_size] + hu[:, h_size:2 * h_size])
+        hh = np.tanh(xw[:, 2 * h_size:] + r * hu[:, 2 * h_size:])
+        h_new = z * h + (1 - z) * hh
+        cache.append((x[:, t, :], h, z, r, hh, hu[:, 2 * h_size:]))
+        h = h_new
+    return h, cache
+
+
+def _gru_backward(dh_last, cache, W, U):
+    h_size = U.shape[0]
+    dW = np.zeros_like(W)
+    dU = np.zeros_like(U)
+    db = np.zeros(W.shape[1])
+    dc = np.zeros(U.shape[1])
+    dh = dh_last
+    for t in reversed(range(len(cache))):
+        xt, h_prev, z, r, hh, hu_h = cache[t]
+        dz = dh * (h_prev - hh) * z * (1 - z)
+        dhh = dh * (1 - z) * (1 - hh * hh)
+        dr = dhh * hu_h * r * (1 - r)
+        dxw = np.concatenate([dz, dr, dhh], axis=1)
+        dhu = np.concatenate([dz, dr, dhh * r], axis=1)
+        dW += xt.T @ dxw
+        db += dxw.sum(axis=0)
+        dU += h_prev.T @ dhu
+        dc += dhu.sum(axis=0)
+        dh = dh * z + dhu @ U.T
+    return dW, dU, db, dc
+
+
+def forward_backward(arch: Architecture, p: dict, x: np.ndarray, y: np.ndarray | None):
+    """Predictions, and with targets the mean-squared-error loss and its
+    gradients."""
+    n = x.shape[0]
+    grads: dict[str, np.ndarray] = {}
+    if arch.cell in ("lstm", "lstm2"):
+        layers = len(arch.units)
+        seq = x
+        caches = []
+        for layer in range(layers):
+            seq, cache = _lstm_forward(seq, p[f"W{layer}"], p[f"U{layer}"], p[f"b{layer}"])
+            caches.append((cache, seq))
+        feat = seq[:, -1, :]
+    elif arch.cell == "gru":
+        feat, gcache = _gru_forward(x, p["W0"], p["U0"], p["b0"], p["c0"])
+    else:
+        pairs = np.concatenate([x[:, :-1, :], x[:, 1:, :]], axis=2)
+        conv = pairs @ p["K"] + p["kb"]
+        act = np.maximum(conv, 0) if arch.conv_activation == "relu" else conv
+        feat = act.reshape(n, -1)
+    a1_pre = feat @ p["D1"] + p["d1"]
+    a1 = np.maximum(a1_pre, 0)
+    out = a1 @ p["D2"] + p["d2"]
+    if y is None:
+        return out, None, None
+    diff = out - y
+    loss = float(np.mean(diff * diff))
+    dout = 2.0 * diff / diff.size
+    grads["D2"] = a1.T @ dout
+    grads["d2"] = dout.sum(axis=0)
+    da1 = dout @ p["D2"].T * (a1_pre > 0)
+    grads["D1"] = feat.T @ da1
+    grads["d1"] = da1.sum(axis=0)
+    dfeat = da1 @ p["D1"].T
+    if arch.cell in ("lstm", "lstm2"):
+        dseq = np.zeros_like(caches[-1][1])
+        dseq[:, -1, :] = dfeat
+        for layer in reversed(range(len(arch.units))):
+            cache, _ = caches[layer]
+            dseq, dW, dU, db = _lstm_backward(dseq, cache, p[f"W{layer}"], p[f"U{layer}"])
+            grads[f"W{layer}"], grads[f"U{layer}"], grads[f"b{layer}"] = dW, dU, db
+    elif arch.cell == "gru":
+        grads["W0"], grads["U0"], grads["b0"], grads["c0"] = _gru_backward(dfeat, gcache, p["W0"], p["U0"])
+    else:
+        dact = dfeat.reshape(conv.shape)
+        dconv = dact * (conv > 0) if arch.conv_activation == "relu" else dact
+        grads["K"] = np.einsum("ntc,nth->ch", pairs, dconv)
+        grads["kb"] = dconv.sum(axis=(0, 1))
+    return out, loss, grads
+
+
+def adam_epoch(arch: Architecture, p: dict, x: np.ndarray, y: np.ndarray, lr: float, batch: int, seed: int) -> dict:
+    """One pass of Adam over shuffled mini-batches, from weights ``p``."""
+    rng = np.random.default_rng(seed)
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v2 = {k: np.zeros_like(v) for k, v in p.items()}
+    p = {k: v.copy() for k, v in p.items()}
+    order = rng.permutation(len(x))
+    b1, b2, eps = 0.9, 0.999, 1e-7
+    step = 0
+    for start in range(0, len(x), batch):
+        idx = order[start:start + batch]
+        _, _, g = forward_backward(arch, p, x[idx], y[idx])
+        step += 1
+        for k in p:
+            m[k] = b1 * m[k] + (1 - b1) * g[k]
+            v2[k] = b2 * v2[k] + (1 - b2) * g[k] * g[k]
+            mh = m[k] / (1 - b1 ** step)
+            vh = v2[k] / (1 - b2 ** step)
+            p[k] -= lr * mh / (np.sqrt(vh) + eps)
+    return p
+
+
+def pack(p: dict) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **p)
+    return buf.getvalue()
+
+
+def unpack(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob)) as z:
+        return {k: z[k] for k in z.files}
+
+
+def to_arrays(pdf: pd.DataFrame, arch: Architecture) -> tuple[np.ndarray, np.ndarray]:
+    x = np.array([np.array([np.asarray(r, dtype=float) for r in w]) for w in pdf["x"]], dtype=float)
+    x = x.reshape(len(pdf), arch.steps, arch.channels)
+    y = np.array([np.asarray(v, dtype=float).reshape(-1) for v in pdf["y"]], dtype=float).reshape(len(pdf), arch.outputs)
+    return x, y
+
+
+def train_forecaster(
+    samples: DataFrame,
+    arch: Architecture,
+    key: str,
+    epochs: int = 10,
+    lr: float = 1e-4,
+    batch: int = 32,
+    shards: int = 4,
+    seed: int = 7,
+) -> tuple[dict, pd.DataFrame]:
+    """Train one model per ``key`` on windows ``(key, ts, x, y, split)``
+    with split 'train' / 'val'.  Returns the best-epoch weights per key (as
+    packed blobs) and the per-epoch history (train and validation RMSE).
+
+    Only weights cross the driver, one set per key per epoch.
+    """
+    spark = samples.sparkSession
+    data = samples.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "ts"), F.lit(shards)).cast("int"))
+    data = data.persist()
+    keys = [r[0] for r in data.select(key).distinct().collect()]
+    weights = {k: pack(init_params(arch, seed)) for k in keys}
+    best: dict = {k: (float("inf"), weights[k], 0) for k in keys}
+    history = []
+    for epoch in range(1, epochs + 1):
+        bc = spark.sparkContext.broadcast(weights)
+
+        one_epoch = _epoch_task(arch, key, bc, lr, batch, seed, epoch)
+
+        out = (
+            data.where(F.col("split") == "train")
+            .groupBy(key, "_shard")
+            .applyInPandas(one_epoch, f"{key} long, n long, w binary")
+            .collect()
+        )
+        sums: dict = {}
+        for r in out:
+            p = unpack(r["w"])
+            n = r["n"]
+            if r[key] not in sums:
+                sums[r[key]] = ({k2: v * n for k2, v in p.items()}, n)
+            else:
+                acc, tot = sums[r[key]]
+                sums[r[key]] = ({k2: acc[k2] + v * n for k2, v in p.items()}, tot + n)
+        weights = {k: pack({k2: v / tot for k2, v in acc.items()}) for k, (acc, tot) in sums.items()}
+        bc.unpersist()
+        losses = evaluate(data, arch, key, weights)
+        for k in keys:
+            tr = losses.get((k, "train"))
+            va = losses.get((k, "val"))
+            history.append((k, epoch, None if tr is None else float(np.sqrt(tr)), None if va is None else float(np.sqrt(va))))
+            score = va if va is not None else (tr if tr is not None else float("inf"))
+            # without validation windows the last epoch is kept
+            if va is None or score < best[k][0]:
+                best[k] = (score if va is not None else float("inf"), weights[k], epoch)
+    data.unpersist()
+    hist = pd.DataFrame(history, columns=[key, "epoch", "train_rmse", "val_rmse"])
+    return {k: b[1] for k, b in best.items()}, hist
+
+
+def _epoch_task(arch: Architecture, key: str, bc, lr: float, batch: int, seed: int, epoch: int):
+    """The grouped-map function training one (key, shard) group for one epoch."""
+
+    def one_epoch(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = pdf[key].iloc[0]
+        shard = int(pdf["_shard"].iloc[0])
+        pdf = pdf.sort_values("ts")
+        x, y = to_arrays(pdf, arch)
+        p = adam_epoch(arch, unpack(bc.value[k]), x, y, lr, batch, seed * 1000 + epoch * 10 + shard)
+        return pd.DataFrame({key: [k], "n": [len(pdf)], "w": [pack(p)]})
+
+    return one_epoch
+
+
+def evaluate(data: DataFrame, arch: Architecture, key: str, weights: dict) -> dict:
+    """Mean squared error per (key, split) with the given weights."""
+    spark = data.sparkSession
+    bc = spark.sparkContext.broadcast(weights)
+
+    def sse(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = pdf[key].iloc[0]
+        x, y = to_arrays(pdf, arch)
+        out, _, _ = forward_backward(arch, unpack(bc.value[k]), x, None)
+        return pd.DataFrame({key: [k], "split": [pdf["split"].iloc[0]], "sse": [float(((out - y) ** 2).sum())],
+                             "n": [y.size]})
+
+    rows = (
+        data.where(F.col("split").isin("train", "val"))
+        .groupBy(key, "split", "_shard")
+        .applyInPandas(sse, f"{key} long, split string, sse double, n long")
+        .groupBy(key, "split")
+        .agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+        .collect()
+    )
+    bc.unpersist()
+    return {(r[key], r["split"]): r["sse"] / r["n"] for r in rows if r["n"]}
+
+
+def predict(samples: DataFrame, arch: Architecture, key: str, weights: dict, targets: list[str]) -> DataFrame:
+    """Predictions per window: ``key, ts, target, actual, prediction``."""
+    spark = samples.sparkSession
+    bc = spark.sparkContext.broadcast(weights)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for k, g in pdf.groupby(key):
+                if k not in bc.value:
+                    continue
+                x, y = to_arrays(g, arch)
+                out, _, _ = forward_backward(arch, unpack(bc.value[k]), x, None)
+                for j, name in enumerate(targets):
+                    yield pd.DataFrame({key: g[key].to_numpy(), "ts": g["ts"].to_numpy(), "target": name,
+                                        "actual": y[:, j], "prediction": out[:, j]})
+
+    return samples.mapInPandas(run, f"{key} long, ts timestamp_ntz, target string, actual double, prediction double")

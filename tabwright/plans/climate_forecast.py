@@ -1,0 +1,130 @@
+"""Next-hour forecasting jobs per weather station: recurrent and
+convolutional forecasters trained on the ordered training part, the best
+validation epoch kept, and the test part scored against a mean baseline."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabwright.operators.forecast import Architecture, predict, train_forecaster
+from tabwright.plans.climate import (
+    ordered_split_of,
+    temperature_windows,
+    window_samples,
+    window_scaling_of,
+)
+from tabwright.session import job_path, materialize, write_table
+
+
+def _complete(x_nested: bool) -> F.Column:
+    if x_nested:
+        x_ok = ~F.exists("x", lambda r: F.exists(r, lambda v: v.isNull() | F.isnan(v)))
+    else:
+        x_ok = ~F.exists("x", lambda v: v.isNull() | F.isnan(v))
+    return x_ok
+
+
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    samples: DataFrame,
+    arch: Architecture,
+    targets: list[str],
+    scaled: bool,
+) -> DataFrame:
+    samples = materialize(samples, spark, job, "samples", data_dir)
+    split = ordered_split_of(samples)
+    rows = samples.join(split.select("station_id", "ts", "split"), ["station_id", "ts"])
+    nested = arch.channels > 1
+    y_arr = F.col("y") if arch.outputs > 1 else F.array(F.col("y"))
+    rows = rows.withColumn("y", y_arr)
+    if scaled:
+        stats = window_scaling_of(samples, split)
+        wide = stats.groupBy("station_id").agg(*[
+            F.max(F.when((F.col("channel") == ch) & (F.col("part") == part), F.col(m))).alias(f"{m}_{part}{i}")
+            for part in ("x", "y") for i, ch in enumerate(["p_mbar", "t_degc"]) for m in ("mean", "std")
+        ])
+        rows = rows.join(wide, "station_id")
+
+        def safe(c):
+            return F.when(F.col(c) > 0, F.col(c)).otherwise(F.lit(1.0))
+
+        rows = rows.withColumn("x", F.transform("x", lambda r: F.array(
+            (r[0] - F.col("mean_x0")) / safe("std_x0"), (r[1] - F.col("mean_x1")) / safe("std_x1"),
+            *[r[i] for i in range(2, arch.channels)],
+        ))).withColumn("y", F.array(
+            (F.col("y")[0] - F.col("mean_y0")) / safe("std_y0"), (F.col("y")[1] - F.col("mean_y1")) / safe("std_y1"),
+        ))
+    rows = rows.where(_complete(nested) & ~F.exists("y", lambda v: v.isNull() | F.isnan(v)))
+    rows = materialize(rows, spark, job, "model_rows", data_dir)
+
+    weights, history = train_forecaster(rows.where(F.col("split").isin("train", "val")), arch, "station_id")
+    write_table(spark.createDataFrame(history), job_path(spark, job, "history", data_dir))
+    write_table(
+        spark.createDataFrame([(int(k), w) for k, w in weights.items()], "station_id long, weights binary"),
+        job_path(spark, job, "best_model", data_dir),
+    )
+
+    preds = predict(rows.where(F.col("split") == "test"), arch, "station_id", weights, targets)
+    if scaled:
+        back = rows.select("station_id", "mean_y0", "std_y0", "mean_y1", "std_y1").distinct()
+        preds = preds.join(back, "station_id")
+        mean = F.when(F.col("target") == targets[0], F.col("mean_y0")).otherwise(F.col("mean_y1"))
+        std = F.when(F.col("target") == targets[0], F.col("std_y0")).otherwise(F.col("std_y1"))
+        std = F.when(std > 0, std).otherwise(F.lit(1.0))
+        preds = preds.select("station_id", "ts", "target", (F.col("actual") * std + mean).alias("actual"),
+                             (F.col("prediction") * std + mean).alias("prediction"))
+    pred_path = job_path(spark, job, "test_predictions", data_dir)
+    write_table(preds, pred_path)
+    preds = spark.read.parquet(pred_path)
+
+    # training means of each target in original units, for the baseline
+    train_y = samples.join(split.where(F.col("split") == "train").select("station_id", "ts"), ["station_id", "ts"])
+    y_cols = [F.col("y")[i] for i in range(arch.outputs)] if arch.outputs > 1 else [F.col("y")]
+    means = train_y.select("station_id", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), c.alias("v")) for t, c in zip(targets, y_cols)
+    ])).alias("m")).groupBy("station_id", "m.target").agg(F.avg("m.v").alias("train_mean"))
+    scored = preds.join(means, ["station_id", "target"])
+    return scored.groupBy("station_id", "target").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.pow(F.col("actual") - F.col("prediction"), 2)).alias("mse"),
+        F.avg(F.pow(F.col("actual") - F.col("train_mean"), 2)).alias("baseline_mse"),
+    )
+
+
+def forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LSTM(64) → Dense(8) → Dense(2) on seven hours of six scaled channels."""
+    arch = Architecture("lstm", 7, 6, 2, (64,))
+    return _run(spark, data_dir, "climate_forecast_lstm", window_samples(spark, data_dir), arch,
+                ["p_mbar", "t_degc"], scaled=True)
+
+
+def forecast_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two stacked LSTMs (32 then 64 units) → Dense(8) → Dense(2)."""
+    arch = Architecture("lstm2", 7, 6, 2, (32, 64))
+    return _run(spark, data_dir, "climate_forecast_stacked", window_samples(spark, data_dir), arch,
+                ["p_mbar", "t_degc"], scaled=True)
+
+
+def _univariate(spark: SparkSession, data_dir: str, job: str, arch: Architecture) -> DataFrame:
+    out = _run(spark, data_dir, job, temperature_windows(spark, data_dir), arch, ["t_degc"], scaled=False)
+    return out.select("station_id", "n_test", "mse", "baseline_mse")
+
+
+def forecast_lstm_univariate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LSTM(64) → Dense(8) → Dense(1) on five previous temperatures."""
+    return _univariate(spark, data_dir, "climate_forecast_lstm_univariate", Architecture("lstm", 5, 1, 1, (64,)))
+
+
+def forecast_gru(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GRU(64) → Dense(8) → Dense(1) on five previous temperatures."""
+    return _univariate(spark, data_dir, "climate_forecast_gru", Architecture("gru", 5, 1, 1, (64,)))
+
+
+def forecast_conv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conv1D(64, kernel 2) → Flatten → Dense(8) → Dense(1) on five
+    previous temperatures."""
+    return _univariate(spark, data_dir, "climate_forecast_conv", Architecture("conv", 5, 1, 1, (64,)))
+

@@ -42,21 +42,24 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as it is.  Only a local session without
+    The configured folder is the stable root (Spark itself checkpoints into
+    a per-application sub-folder of it, which changes on every run; job
+    tables must not, so restarts find them).  Only a local session without
     one gets a fresh private folder; a cluster session without one is an
     error, because a machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     if sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-ckpt-"))
-        return sc.getCheckpointDir().rstrip("/")
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
 
 
