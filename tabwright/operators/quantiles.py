@@ -16,6 +16,10 @@ whole column in one task.  Here the work is spread out:
 4. only the rows holding the wanted order statistics survive, and one small
    aggregate interpolates between them.
 
+Without keys, a column with few distinct values (at most
+``DRIVER_DISTINCT_LIMIT``, checked by fetching at most one row more) is
+finished on the driver from its (value, count) table instead.
+
 The definition matches numpy/pandas/DuckDB ``quantile_cont``: for ``n``
 values sorted ascending and probability ``q``, position ``q·(n-1)`` (0-based)
 is read by linear interpolation between its neighbours.
@@ -29,6 +33,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SUB_BITS = 16  # mantissa slices per binary exponent
+# A keyless quantile whose distinct values number at most this many is
+# finished on the driver from the (value, count) table.
+DRIVER_DISTINCT_LIMIT = 50_000
 
 
 def range_bucket(value: Column) -> Column:
@@ -71,6 +78,10 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    if not keys:
+        small = _small_quantiles(df.sparkSession, counts, probs)
+        if small is not None:
+            return small
     counts = counts.withColumn("_b", range_bucket(F.col("_v")))
 
     slices = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
@@ -112,6 +123,37 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     )
 
 
+def _small_quantiles(spark, counts: DataFrame, probs: list[float]) -> DataFrame | None:
+    """Keyless quantiles from at most DRIVER_DISTINCT_LIMIT distinct values.
+
+    Fetches at most limit + 1 rows of the (value, count) table; when more
+    exist, returns None and the distributed path is taken.
+    """
+    import numpy as np
+
+    rows = counts.limit(DRIVER_DISTINCT_LIMIT + 1).collect()
+    if len(rows) > DRIVER_DISTINCT_LIMIT:
+        return None
+    schema = "q double, value double, n bigint"
+    if not rows:
+        return spark.createDataFrame([], schema)
+    pairs = sorted((float(r["_v"]), int(r["_c"])) for r in rows)
+    values = np.array([v for v, _ in pairs])
+    ends = np.cumsum([c for _, c in pairs])
+    n = int(ends[-1])
+
+    def at(i: int) -> float:
+        return float(values[np.searchsorted(ends, i, side="right")])
+
+    out = []
+    for q in probs:
+        pos = q * (n - 1)
+        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+        vlo, vhi = at(lo), at(hi)
+        out.append((q, vlo + (pos - lo) * (vhi - vlo), n))
+    return spark.createDataFrame(out, schema)
+
+
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Quantiles pivoted to one column per name: ``keys..., <name>...``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import markov
+from tabwright.session import materialize
 from tabwright.tables import read_table
 
 BRANDS = ["P", "C"]
@@ -35,16 +36,18 @@ def transition_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _complete_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transition matrices of regions whose every entry is defined."""
+def _complete_matrices(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Transition matrices of regions whose every entry is defined, stored
+    once (four rows per region) because every matrix product reads them."""
     t = transition_estimate(spark, data_dir)
     bad = t.where(F.col("p").isNull()).select("region").distinct()
-    return t.join(bad, "region", "left_anti").select("region", "src", "dst", "p")
+    m = t.join(bad, "region", "left_anti").select("region", "src", "dst", "p")
+    return materialize(m, spark, job, "matrix", data_dir)
 
 
 def markov_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """n-step switching probabilities per region for n = 2, 3 and 10."""
-    m = _complete_matrices(spark, data_dir)
+    m = _complete_matrices(spark, data_dir, "brand_markov_power")
     pw = markov.powers(m, ["region"], POWER_STEPS)
     parts = [pw[n].select("region", F.lit(n).alias("n"), "src", "dst", "p") for n in POWER_STEPS]
     return reduce(DataFrame.unionByName, parts)
@@ -63,7 +66,7 @@ def markov_projection(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(counts, ["region", "state"], "left")
         .select("region", "state", (F.coalesce("_c", F.lit(0)) / F.col("_t")).alias("mass"))
     )
-    m = _complete_matrices(spark, data_dir)
+    m = _complete_matrices(spark, data_dir, "brand_markov_projection")
     start = start.join(m.select("region").distinct(), "region", "left_semi")
     pw = markov.powers(m, ["region"], [n for n in PROJECTION_STEPS if n > 0])
     parts = [start.select("region", F.lit(0).alias("n"), "state", "mass")]

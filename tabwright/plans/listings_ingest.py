@@ -27,10 +27,6 @@ STACKED_SCHEMA = (
 
 STACKED_COLUMNS = [*KEPT_COLUMNS, "ano", "mes"]
 
-# Files per (ano, mes, source_file) folder: spreads one large monthly file
-# over several writer tasks instead of one.
-WRITE_SPREAD = 4
-
 
 def stack_monthly(listings: DataFrame) -> DataFrame:
     """Kept columns by name, plus year and month of ``last_scraped`` read
@@ -62,9 +58,11 @@ def load_files_once(spark: SparkSession, stacked: DataFrame, table_path: str) ->
     pending = [f for f in files if f not in done]
     if pending:
         batch = stacked.where(F.col("source_file").isin(pending))
-        spread = F.pmod(F.xxhash64("id"), F.lit(WRITE_SPREAD))
+        # rebalance: adaptive execution sizes the write tasks per output
+        # folder, splitting a large monthly file over many tasks and merging
+        # small ones, so file counts follow the data size
         (
-            batch.repartition("ano", "mes", "source_file", spread)
+            batch.hint("rebalance", "ano", "mes", "source_file")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ano", "mes", "source_file")

@@ -1,0 +1,54 @@
+"""Forecaster cells: gradients against finite differences, and training
+that learns a seasonal series better than predicting its mean."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from tabwright.operators.forecast import Architecture, forward_backward, init_params, predict, train_forecaster
+
+
+@pytest.mark.parametrize("arch", [
+    Architecture("lstm", 4, 3, 2, (5,)),
+    Architecture("gru", 4, 3, 2, (5,)),
+    Architecture("conv", 4, 3, 2, (5,), "relu"),
+    Architecture("lstm2", 4, 3, 2, (4, 5)),
+])
+def test_gradients_match_finite_differences(arch):
+    rng = np.random.default_rng(0)
+    p = init_params(arch, 1)
+    x = rng.normal(size=(6, 4, 3))
+    y = rng.normal(size=(6, 2))
+    _, _, g = forward_backward(arch, p, x, y)
+    for k in p:
+        for idx in list(np.ndindex(p[k].shape))[:5]:
+            old = p[k][idx]
+            p[k][idx] = old + 1e-6
+            _, lp, _ = forward_backward(arch, p, x, y)
+            p[k][idx] = old - 1e-6
+            _, lm, _ = forward_backward(arch, p, x, y)
+            p[k][idx] = old
+            num = (lp - lm) / 2e-6
+            assert abs(num - g[k][idx]) <= 1e-4 * max(1e-6, abs(num) + abs(g[k][idx]))
+
+
+def test_conv_forecaster_beats_mean(spark):
+    t = np.arange(2000)
+    series = np.sin(2 * np.pi * t / 24)
+    rows = []
+    base = pd.Timestamp("2009-01-01")
+    for i in range(5, len(series)):
+        split = "train" if i < 1600 else ("val" if i < 1800 else "test")
+        rows.append((7, base + pd.Timedelta(hours=i), [float(v) for v in series[i - 5:i]], [float(series[i])], split))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["station_id", "ts", "x", "y", "split"])).selectExpr(
+        "station_id", "cast(ts as timestamp_ntz) ts", "x", "y", "split"
+    )
+    arch = Architecture("conv", 5, 1, 1, (16,))
+    weights, hist = train_forecaster(df.where("split != 'test'"), arch, "station_id", epochs=4, lr=1e-2, shards=2)
+    assert hist["val_rmse"].iloc[-1] < hist["val_rmse"].iloc[0]
+    pred = predict(df.where("split = 'test'"), arch, "station_id", weights, ["t"]).toPandas()
+    mse = np.mean((pred["actual"] - pred["prediction"]) ** 2)
+    baseline = np.mean((pred["actual"] - series[:1600].mean()) ** 2)
+    assert mse < 0.5 * baseline

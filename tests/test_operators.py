@@ -132,3 +132,18 @@ def test_extra_trees_beat_constant_and_are_deterministic(spark):
     assert np.allclose(again.predict_matrix(x), pred)
     col = df.select(model.predict_column(spark).alias("p")).toPandas()["p"].to_numpy()
     assert np.allclose(col, pred)
+
+
+def test_keyless_quantiles_same_on_both_paths(spark, monkeypatch):
+    import tabwright.operators.quantiles as qmod
+
+    rng = np.random.default_rng(5)
+    vals = rng.integers(0, 40, 500).astype(float)
+    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
+    probs = [0.25, 0.5, 0.75, 1 - 1 / 3550]
+    small = {r["q"]: r["value"] for r in quantiles(df, [], "v", probs).collect()}
+    monkeypatch.setattr(qmod, "DRIVER_DISTINCT_LIMIT", 0)
+    big = {r["q"]: r["value"] for r in quantiles(df, [], "v", probs).collect()}
+    for q in probs:
+        assert small[q] == pytest.approx(np.quantile(vals, q))
+        assert big[q] == pytest.approx(np.quantile(vals, q))
