@@ -187,3 +187,21 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], desce
         (F.sum("_one").over(inside) + F.col("_o__one")).cast("int").alias("rank"),
     )
     return out
+
+
+def zip_by_position(
+    left: DataFrame, left_order: Sequence[str], left_bucket: Column,
+    right: DataFrame, right_order: Sequence[str], right_bucket: Column,
+) -> DataFrame:
+    """Two tables side by side, row by row: the i-th row of ``left`` (in its
+    order) beside the i-th row of ``right``; the longer table's extra rows
+    get nulls on the other side.
+
+    Both sides are numbered with :func:`ordinal` (parallel, in range
+    buckets of each order) and joined on the position with a full outer
+    join, so no side is collected or numbered in a single task.  Column
+    names must differ between the sides.
+    """
+    a = ordinal(left, [], list(left_order), left_bucket, "_pos")
+    b = ordinal(right, [], list(right_order), right_bucket, "_pos")
+    return a.join(b, "_pos", "full_outer").withColumnRenamed("_pos", "position")

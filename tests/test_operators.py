@@ -147,3 +147,13 @@ def test_keyless_quantiles_same_on_both_paths(spark, monkeypatch):
     for q in probs:
         assert small[q] == pytest.approx(np.quantile(vals, q))
         assert big[q] == pytest.approx(np.quantile(vals, q))
+
+
+def test_zip_by_position(spark):
+    from tabwright.operators.ordered import zip_by_position
+
+    a = spark.createDataFrame([(i, f"a{i}") for i in range(7)], "ka long, va string").repartition(3)
+    b = spark.createDataFrame([(10 * i, f"b{i}") for i in range(5)], "kb long, vb string").repartition(2)
+    out = zip_by_position(a, ["ka"], F.floor(F.col("ka") / 3), b, ["kb"], F.floor(F.col("kb") / 20)).orderBy("position")
+    got = [(r["position"], r["va"], r["vb"]) for r in out.collect()]
+    assert got == [(i, f"a{i}", f"b{i}" if i < 5 else None) for i in range(7)]
