@@ -32,7 +32,7 @@ NUMERIC_FEATURES = [
     "bedrooms", "beds", "extra_people", "minimum_nights", "instant_bookable", "is_business_travel_ready",
     "ano", "mes", "n_amenities",
 ]
-EXTRA_TREES = {"num_trees": 24, "max_depth": 12}
+EXTRA_TREES = {"num_trees": 24, "max_depth": 16}
 ABLATIONS = [
     ("all", []),
     ("no_business_travel", ["is_business_travel_ready"]),

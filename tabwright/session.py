@@ -67,10 +67,14 @@ def job_path(spark: SparkSession, job: str, name: str, data_dir: str) -> str:
     """A stable folder for one table of one job over one input folder.
 
     The same job over the same input always lands in the same place, so a
-    restarted run finds what an earlier attempt wrote.
+    restarted run finds what an earlier attempt wrote.  The folder carries
+    the library version: saved models, load logs and stream checkpoints of
+    another version are never resumed.
     """
+    from tabwright import __version__
+
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tabwright/{job}/{digest}/{name}"
+    return f"{shared_dir(spark)}/tabwright-{__version__}/{job}/{digest}/{name}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
