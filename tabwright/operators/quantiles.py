@@ -91,11 +91,7 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
         F.coalesce(F.sum("_bt").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).withColumn("_n", F.sum("_bt").over(by_group))
 
-    in_slice = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = null_safe_join(counts, slices.drop("_bt"), [*keys, "_b"])
-    ranked = ranked.withColumn("_end", F.col("_boff") + F.sum("_c").over(in_slice)).withColumn(
-        "_start", F.col("_end") - F.col("_c")
-    )
+    ranked = _rank_slices(counts, slices, keys)
 
     pos = F.col("_q") * (F.col("_n") - 1)
     lo = F.floor(pos)
@@ -123,6 +119,32 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     )
 
 
+def _rank_slices(counts: DataFrame, slices: DataFrame, keys: list[str]) -> DataFrame:
+    """Each distinct value's rank range [_start, _end) within its group."""
+    in_slice = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = null_safe_join(counts, slices.drop("_bt"), [*keys, "_b"])
+    return ranked.withColumn("_end", F.col("_boff") + F.sum("_c").over(in_slice)).withColumn(
+        "_start", F.col("_end") - F.col("_c")
+    )
+
+
+def _ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values per group with counts, group size ``_n`` and rank
+    range, computed in range slices (see the module notes)."""
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_b", range_bucket(F.col("_v")))
+    slices = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
+    by_group = Window.partitionBy(*keys)
+    slices = slices.withColumn(
+        "_boff",
+        F.coalesce(F.sum("_bt").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).withColumn("_n", F.sum("_bt").over(by_group))
+    return _rank_slices(counts, slices, keys)
+
+
 def _small_quantiles(spark, counts: DataFrame, probs: list[float]) -> DataFrame | None:
     """Keyless quantiles from at most DRIVER_DISTINCT_LIMIT distinct values.
 
@@ -155,14 +177,33 @@ def _small_quantiles(spark, counts: DataFrame, probs: list[float]) -> DataFrame
 
 
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Quantiles pivoted to one column per name: ``keys..., <name>...``.
+    """Quantiles as one column per name: ``keys..., <name>...``.
 
     Groups without a non-null value are absent; join to a group table with a
-    left join to keep them.
+    left join to keep them.  With keys, all requested quantiles of a group
+    come out of one aggregation over the rows holding order statistics.
     """
     keys = list(keys)
-    long = quantiles(df, keys, value, list(probs.values()))
-    aggs = [F.max(F.when(F.col("q") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
-    if keys:
-        return long.groupBy(*keys).agg(*aggs)
-    return long.agg(*aggs)
+    if not keys:
+        long = quantiles(df, keys, value, list(probs.values())).collect()
+        got = {r["q"]: r["value"] for r in long}
+        row = [got.get(float(p)) for p in probs.values()]
+        schema = ", ".join(f"`{name}` double" for name in probs)
+        return df.sparkSession.createDataFrame([tuple(row)] if long else [], schema)
+    ranked = _ranked(df, keys, value)
+    pos = {name: float(p) * (F.col("_n") - 1) for name, p in probs.items()}
+    inside = F.lit(False)
+    aggs = []
+    for name, p in pos.items():
+        lo, hi = F.floor(p), F.ceil(p)
+        has_lo = (lo >= F.col("_start")) & (lo < F.col("_end"))
+        has_hi = (hi >= F.col("_start")) & (hi < F.col("_end"))
+        inside = inside | has_lo | has_hi
+        aggs += [F.max(F.when(has_lo, F.col("_v"))).alias(f"_lo_{name}"), F.max(F.when(has_hi, F.col("_v"))).alias(f"_hi_{name}")]
+    wide = ranked.where(inside).groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
+    out = []
+    for name, p in probs.items():
+        x = float(p) * (F.col("_n") - 1)
+        frac = x - F.floor(x)
+        out.append((F.col(f"_lo_{name}") + frac * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name))
+    return wide.select(*keys, *out)
