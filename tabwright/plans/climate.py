@@ -58,10 +58,10 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("station_id", "ts", *MEASURES)
 
 
-def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_features(spark: SparkSession, data_dir: str, job: str = "climate_time_features") -> DataFrame:
     """Hourly temperature with day and year sine/cosine signals, and the
     hourly pressure attached by a left join on (station_id, ts)."""
-    hourly = materialize(hourly_rows(spark, data_dir), spark, "climate_time_features", "hourly", data_dir)
+    hourly = materialize(hourly_rows(spark, data_dir), spark, job, "hourly", data_dir)
     seconds = epoch_seconds("ts")
     day_sin, day_cos = cyclical(seconds, SECONDS_PER_DAY)
     year_sin, year_cos = cyclical(seconds, SECONDS_PER_YEAR)
@@ -75,35 +75,35 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _positioned_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = time_features(spark, data_dir)
+def _positioned_features(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    feats = time_features(spark, data_dir, job)
     return ordinal(feats, ["station_id"], ["ts"], month_bucket("ts"))
 
 
-def _windows(spark: SparkSession, data_dir: str, window: int, x_cols: list[str], y) -> DataFrame:
-    pos = _positioned_features(spark, data_dir)
+def _windows(spark: SparkSession, data_dir: str, window: int, x_cols: list[str], y, job: str) -> DataFrame:
+    pos = _positioned_features(spark, data_dir, job)
     x = F.array(*[F.col(c).cast("double") for c in x_cols]) if len(x_cols) > 1 else F.col(x_cols[0]).cast("double")
     return sliding_windows(pos, ["station_id"], "position", window, x, y, extra=["ts"])
 
 
-def window_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_samples(spark: SparkSession, data_dir: str, job: str = "climate_window_samples") -> DataFrame:
     """Seven previous hours of the six channels → next-hour pressure and
     temperature, per station."""
     y = F.array(F.col("p_mbar").cast("double"), F.col("t_degc").cast("double"))
-    w = _windows(spark, data_dir, 7, ["p_mbar", "t_degc", *SIGNALS], y)
+    w = _windows(spark, data_dir, 7, ["p_mbar", "t_degc", *SIGNALS], y, job)
     return w.select("station_id", "ts", "x", "y")
 
 
-def temperature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_windows(spark: SparkSession, data_dir: str, job: str = "climate_temperature_windows") -> DataFrame:
     """Five previous hourly temperatures → next-hour temperature."""
-    w = _windows(spark, data_dir, 5, ["t_degc"], F.col("t_degc").cast("double"))
+    w = _windows(spark, data_dir, 5, ["t_degc"], F.col("t_degc").cast("double"), job)
     return w.select("station_id", "ts", "x", "y")
 
 
-def multivariate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_windows(spark: SparkSession, data_dir: str, job: str = "climate_multivariate_windows") -> DataFrame:
     """Six previous hours of temperature and time signals → next-hour
     temperature."""
-    w = _windows(spark, data_dir, 6, ["t_degc", *SIGNALS], F.col("t_degc").cast("double"))
+    w = _windows(spark, data_dir, 6, ["t_degc", *SIGNALS], F.col("t_degc").cast("double"), job)
     return w.select("station_id", "ts", "x", "y")
 
 
@@ -116,7 +116,7 @@ def ordered_split_of(samples: DataFrame) -> DataFrame:
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train / validation / test parts of each station's samples by time
     position: 0-59,999, 60,000-64,999, then the rest."""
-    return ordered_split_of(window_samples(spark, data_dir))
+    return ordered_split_of(window_samples(spark, data_dir, "climate_ordered_split"))
 
 
 def window_scaling_of(samples: DataFrame, split: DataFrame) -> DataFrame:
@@ -146,5 +146,6 @@ def window_scaling_of(samples: DataFrame, split: DataFrame) -> DataFrame:
 
 def window_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaling statistics of pressure and temperature over training windows."""
-    samples = materialize(window_samples(spark, data_dir), spark, "climate_window_scaling", "samples", data_dir)
+    job = "climate_window_scaling"
+    samples = materialize(window_samples(spark, data_dir, job), spark, job, "samples", data_dir)
     return window_scaling_of(samples, ordered_split_of(samples))

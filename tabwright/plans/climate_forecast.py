@@ -97,19 +97,19 @@ def _run(
 def forecast_lstm(spark: SparkSession, data_dir: str) -> DataFrame:
     """LSTM(64) → Dense(8) → Dense(2) on seven hours of six scaled channels."""
     arch = Architecture("lstm", 7, 6, 2, (64,))
-    return _run(spark, data_dir, "climate_forecast_lstm", window_samples(spark, data_dir), arch,
+    return _run(spark, data_dir, "climate_forecast_lstm", window_samples(spark, data_dir, "climate_forecast_lstm"), arch,
                 ["p_mbar", "t_degc"], scaled=True)
 
 
 def forecast_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two stacked LSTMs (32 then 64 units) → Dense(8) → Dense(2)."""
     arch = Architecture("lstm2", 7, 6, 2, (32, 64))
-    return _run(spark, data_dir, "climate_forecast_stacked", window_samples(spark, data_dir), arch,
+    return _run(spark, data_dir, "climate_forecast_stacked", window_samples(spark, data_dir, "climate_forecast_stacked"), arch,
                 ["p_mbar", "t_degc"], scaled=True)
 
 
 def _univariate(spark: SparkSession, data_dir: str, job: str, arch: Architecture) -> DataFrame:
-    out = _run(spark, data_dir, job, temperature_windows(spark, data_dir), arch, ["t_degc"], scaled=False)
+    out = _run(spark, data_dir, job, temperature_windows(spark, data_dir, job), arch, ["t_degc"], scaled=False)
     return out.select("station_id", "n_test", "mse", "baseline_mse")
 
 

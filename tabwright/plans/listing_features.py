@@ -82,13 +82,14 @@ def _typed(stacked: DataFrame, sparse: list[str]) -> DataFrame:
     return typed.where(~any_null(must_parse)) if must_parse else typed
 
 
-def build(spark: SparkSession, data_dir: str) -> PriceFeatures:
+def build(spark: SparkSession, data_dir: str, job: str = JOB) -> PriceFeatures:
     """Run the cleaning steps and persist the feature table, the trim audit
-    and the fitted cleaning state (fences and category levels)."""
+    and the fitted cleaning state (fences and category levels) in the
+    folders of ``job``, so jobs that build features never share files."""
     stacked = stacked_listings(spark, data_dir)
     sparse = sparse_columns(stacked, STACKED_COLUMNS, SPARSE_LIMIT)
     # scanned once per trim step: store it instead of recomputing it
-    typed = materialize(_typed(stacked, sparse), spark, JOB, "typed", data_dir)
+    typed = materialize(_typed(stacked, sparse), spark, job, "typed", data_dir)
 
     trim_cols = [c for c in TRIM_COLUMNS if c not in sparse]
     trimmed, steps = iqr_trim_chain(typed, trim_cols)
@@ -106,7 +107,7 @@ def build(spark: SparkSession, data_dir: str) -> PriceFeatures:
             )
         )
     collapsed = collapsed.withColumn("n_amenities", count_items("amenities"))
-    collapsed = materialize(collapsed, spark, JOB, "collapsed", data_dir)
+    collapsed = materialize(collapsed, spark, job, "collapsed", data_dir)
     final, fence9 = iqr_filter(collapsed, "n_amenities")
     counts9 = collapsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(fence9.keep()).alias("k")).first()
     steps = [*steps, (fence9, int(counts9["n"]), int(counts9["n"]) - int(counts9["k"]))]
@@ -117,7 +118,7 @@ def build(spark: SparkSession, data_dir: str) -> PriceFeatures:
             for c, t in FEATURE_SCHEMA
         ]
     )
-    path = job_path(spark, JOB, "features", data_dir)
+    path = job_path(spark, job, "features", data_dir)
     write_table(out, path)
 
     audit_rows = [
@@ -127,7 +128,7 @@ def build(spark: SparkSession, data_dir: str) -> PriceFeatures:
         audit_rows,
         "step int, column string, q1 double, q3 double, lo double, hi double, rows_in bigint, removed bigint",
     )
-    state = job_path(spark, JOB, "state", data_dir)
+    state = job_path(spark, job, "state", data_dir)
     write_table(audit, f"{state}/fences")
     levels = (
         reduce(DataFrame.unionByName, level_tables)
@@ -152,4 +153,4 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trim step: column, quartiles, fences, rows in and rows removed."""
-    return build(spark, data_dir).audit
+    return build(spark, data_dir, "listing_trim_audit").audit

@@ -230,19 +230,21 @@ class Prepared:
 
 
 def prepared(spark: SparkSession, data_dir: str, job: str) -> Prepared:
-    prep = listing_features.build(spark, data_dir)
+    prep = listing_features.build(spark, data_dir, job)
     rows = materialize(split_rows(prep.rows), spark, job, "split_rows", data_dir)
     return Prepared(prep, rows)
 
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of the cleaned categories in sorted order, with rows."""
-    return vocabulary_of(listing_features.build(spark, data_dir).rows)
+    return vocabulary_of(listing_features.build(spark, data_dir, "listing_one_hot_vocabulary").rows)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing row assigned to train or test (25%), seeded."""
-    return split_rows(listing_features.build(spark, data_dir).rows).select("id", "source_file", "split")
+    return split_rows(listing_features.build(spark, data_dir, "listing_random_split").rows).select(
+        "id", "source_file", "split"
+    )
 
 
 def _evaluate(models: dict[str, PriceModel], test: DataFrame) -> DataFrame:
