@@ -64,3 +64,11 @@ def test_music_tree_reports_the_saved_tree(spark, small):
     children = nodes[nodes["parent_id"] == 0]
     assert children["samples"].sum() == root["samples"]
     assert root["samples"] == sum(root["class_counts"])
+
+
+def test_cpu_stream_once_and_restartable(spark, small):
+    first = streams.cpu_anomaly_stream(spark, small)
+    n = first.count()
+    assert first.groupBy("host_id", "ts").count().where("count > 1").count() == 0
+    again = streams.cpu_anomaly_stream(spark, small)
+    assert again.count() == n
