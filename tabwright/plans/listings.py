@@ -326,3 +326,31 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     path = job_path(spark, "listing_parse_rejects", "quarantine", data_dir)
     write_table(rejects, path)
     return spark.read.parquet(path)
+
+
+def host_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and monthly file period (from the file name): rows with a
+    parsed price, their median, and the change from the host's previous
+    period with prices (absolute and relative; null for the first period or
+    a zero previous median).
+
+    Prices are reduced to one row per (host, period) before the per-host
+    window, so the window never holds more than one row per period.
+    """
+    df = _priced(_listings(spark, data_dir)).select(
+        "host_id", file_year("source_file").alias("ano"), file_month("source_file").alias("mes"), "price_value"
+    ).where(F.col("ano").isNotNull() & F.col("mes").isNotNull() & F.col("price_value").isNotNull()
+            & ~F.isnan("price_value"))
+    keys = ["host_id", "ano", "mes"]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("priced"))
+    med = quantile_columns(df, keys, "price_value", {"median_price": 0.5})
+    per_period = counts.join(med, keys)
+    w = Window.partitionBy("host_id").orderBy("ano", "mes")
+    prev = F.lag("median_price").over(w)
+    return per_period.select(
+        *keys, "priced", "median_price", prev.alias("previous_median"),
+    ).select(
+        *keys, "priced", "median_price", "previous_median",
+        (F.col("median_price") - F.col("previous_median")).alias("change"),
+        F.try_divide(F.col("median_price") - F.col("previous_median"), F.col("previous_median")).alias("relative_change"),
+    )
