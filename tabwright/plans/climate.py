@@ -149,3 +149,33 @@ def window_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     job = "climate_window_scaling"
     samples = materialize(window_samples(spark, data_dir, job), spark, job, "samples", data_dir)
     return window_scaling_of(samples, ordered_split_of(samples))
+
+
+def forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive next-hour temperature forecasts per station and ordered part:
+    persistence (the previous hour), same hour of the previous day (24
+    rows back) and the training mean, scored by mean squared error — the
+    floor a forecaster has to beat.
+
+    Row i is scored when both lags exist (i >= 24); its part follows the
+    sample positions of the forecasting windows (i - 7, cut at 60,000 and
+    65,000).  Lags are equi-joins on (station, position) of positions
+    numbered in monthly slices, not a window per station.
+    """
+    job = "climate_forecast_baseline"
+    hourly = materialize(hourly_rows(spark, data_dir), spark, job, "hourly", data_dir)
+    pos = ordinal(hourly.select("station_id", "ts", "t_degc"), ["station_id"], ["ts"], month_bucket("ts"))
+    pos = materialize(pos, spark, job, "positioned", data_dir)
+    prev = pos.select("station_id", (F.col("position") + 1).alias("position"), F.col("t_degc").alias("t_prev"))
+    day = pos.select("station_id", (F.col("position") + 24).alias("position"), F.col("t_degc").alias("t_day"))
+    rows = pos.where(F.col("position") >= 24).join(prev, ["station_id", "position"]).join(day, ["station_id", "position"])
+    rows = rows.withColumn("split", position_split(F.col("position") - 7, SPLIT_CUTS, "test"))
+    train_mean = rows.where(F.col("split") == "train").groupBy("station_id").agg(F.avg("t_degc").alias("t_mean"))
+    rows = rows.join(train_mean, "station_id", "left")
+    ok = F.col("t_degc").isNotNull() & F.col("t_prev").isNotNull() & F.col("t_day").isNotNull()
+    return rows.where(ok).groupBy("station_id", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.pow(F.col("t_degc") - F.col("t_prev"), 2)).alias("persistence_mse"),
+        F.avg(F.pow(F.col("t_degc") - F.col("t_day"), 2)).alias("seasonal_mse"),
+        F.avg(F.pow(F.col("t_degc") - F.col("t_mean"), 2)).alias("mean_mse"),
+    )
