@@ -87,7 +87,14 @@ class ExtraTreesModel:
         return predict(F.array(*[F.col(c).cast("double") for c in self.features]))
 
     def save(self, path: str, spark: SparkSession) -> None:
-        spark.createDataFrame(self.nodes).write.mode("overwrite").parquet(f"{path}/nodes")
+        rows = [
+            (int(t), int(n), None if pd.isna(f) else int(f), None if pd.isna(h) else float(h), bool(lf), float(v))
+            for t, n, f, h, lf, v in self.nodes[["tree", "node", "feature", "threshold", "is_leaf", "value"]].itertuples(
+                index=False, name=None
+            )
+        ]
+        schema = "tree long, node long, feature long, threshold double, is_leaf boolean, value double"
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/nodes")
         meta = spark.createDataFrame([(json.dumps({"features": self.features, "max_depth": self.max_depth}),)], "meta string")
         meta.write.mode("overwrite").parquet(f"{path}/meta")
 

@@ -4,6 +4,7 @@ validation epoch kept, and the test part scored against a mean baseline."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +62,14 @@ def _run(
     rows = materialize(rows, spark, job, "model_rows", data_dir)
 
     weights, history = train_forecaster(rows.where(F.col("split").isin("train", "val")), arch, "station_id")
-    write_table(spark.createDataFrame(history), job_path(spark, job, "history", data_dir))
+    history_rows = [
+        (int(k), int(e), None if pd.isna(t) else float(t), None if pd.isna(v) else float(v))
+        for k, e, t, v in history[["station_id", "epoch", "train_rmse", "val_rmse"]].itertuples(index=False, name=None)
+    ]
+    write_table(
+        spark.createDataFrame(history_rows, "station_id long, epoch int, train_rmse double, val_rmse double"),
+        job_path(spark, job, "history", data_dir),
+    )
     write_table(
         spark.createDataFrame([(int(k), w) for k, w in weights.items()], "station_id long, weights binary"),
         job_path(spark, job, "best_model", data_dir),
