@@ -22,14 +22,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabwright.llm.bytewords import slices
-from tabwright.llm.scratch import pack, stored, unpack
+from tabwright.llm.scratch import pack, unpack
 
-BLOCK_BYTES = 12 << 20
 # Characters that separate words in the tokenizers' patterns (Unicode White_Space).
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -61,13 +60,16 @@ def _numbers(blob: bytes) -> np.ndarray:
 def by_distinct_word(docs: DataFrame, text: str, split: Callable[[str], list[str]], home: Callable[[str], str],
                      make_encoder: Callable[[], Callable[[list[str]], list[list[int]]]],
                      finish: Callable[[pa.Table, Iterable[np.ndarray]], pa.Table], schema: str,
-                     parts: int | None = None) -> DataFrame:
+                     parts: int | None = None, block_bytes: int = 9 << 20) -> DataFrame:
     """Encode ``text`` of every row and build the result block by block.
 
     ``split`` cuts a text into words whose ids, one after another, are the
     text's ids.  Words with equal ``home`` are encoded in the same task.
-    ``make_encoder`` opens the tokenizer once per task.  ``finish`` gets the
-    block's other columns and the ids of each of its texts, in order.
+    ``block_bytes`` bounds the text a task holds at a time: larger blocks repeat
+    fewer words, smaller ones need less memory.  ``make_encoder`` opens the tokenizer once per task.  ``finish`` gets the
+    block's other columns and the ids of each of its texts, in order.  ``docs``
+    should be read from files, so that a task run again sees the same rows in
+    the same order.
     """
     keep = [c for c in docs.columns if c != text]
     parts = parts or max(32, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -77,7 +79,7 @@ def by_distinct_word(docs: DataFrame, text: str, split: Callable[[str], list[str
         for batch in batches:
             others = batch.select(keep)
             texts = batch.column(len(keep))
-            for lo, hi, _, _ in slices(texts, BLOCK_BYTES):
+            for lo, hi, _, _ in slices(texts, block_bytes):
                 numbers: dict[str, int] = defaultdict(count().__next__)
                 lengths, codes = [], []
                 for value in texts.slice(lo, hi - lo).to_pylist():
@@ -100,30 +102,42 @@ def by_distinct_word(docs: DataFrame, text: str, split: Callable[[str], list[str
                 yield pa.RecordBatch.from_pylist([{
                     "block": (task << 32) + next(serial), "words": sent, "others": pack(sink.getvalue().to_pybytes()),
                     "lengths": _planes(np.array(lengths)), "codes": _planes(np.concatenate(codes)),
-                    "order": _planes(order)}], schema=blocks_schema)
+                    "parts": _planes(part)}], schema=blocks_schema)
 
     packet = pa.struct([("part", pa.int32()), ("sizes", pa.binary()), ("data", pa.binary())])
     blocks_schema = pa.schema([("block", pa.int64()), ("words", pa.list_(packet)), ("others", pa.binary()),
-                               ("lengths", pa.binary()), ("codes", pa.binary()), ("order", pa.binary())])
-    blocks = stored(docs.select(*keep, text).mapInArrow(
+                               ("lengths", pa.binary()), ("codes", pa.binary()), ("parts", pa.binary())])
+    # Dealt once: the words are read from the same shuffle files as the rest.
+    blocks = docs.select(*keep, text).mapInArrow(
         cut, "block bigint, words array<struct<part int, sizes binary, data binary>>, others binary, "
-             "lengths binary, codes binary, order binary"), "blocks")
+             "lengths binary, codes binary, parts binary").repartition("block")
+
+    def open_words(batches):
+        for batch in batches:
+            words = batch.column(1)
+            flat = words.flatten()
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pc.list_parent_indices(words)), *flat.flatten()],
+                                             ["block", "part", "sizes", "data"])
+
+    opened: list = []  # filled once per task
 
     def encode(asked: pa.Table) -> pa.Table:
+        if not opened:
+            opened.append(make_encoder())
         numbers: dict[bytes, int] = defaultdict(count().__next__)
         wanted = []
         for sizes, data in zip(asked["sizes"].to_pylist(), asked["data"].to_pylist(), strict=True):
             ends, raw = np.cumsum(_numbers(sizes)).tolist(), unpack(data)
             wanted.append(np.fromiter((numbers[raw[a:b]] for a, b in zip([0, *ends[:-1]], ends, strict=True)),
                                       np.int64, len(ends)))
-        found = make_encoder()([w.decode() for w in numbers])
+        found = opened[0]([w.decode() for w in numbers])
         ids = WordIds(np.fromiter(map(len, found), np.int64, len(found)),
                       np.fromiter((i for word in found for i in word), np.uint32))
         return asked.select(["block", "part"]).append_column(
             "sizes", pa.array([_planes(ids.sizes[w]) for w in wanted], pa.binary())).append_column(
             "data", pa.array([_planes(ids.of(w)) for w in wanted], pa.binary()))
 
-    answers = (blocks.select("block", F.explode("words").alias("w")).select("block", "w.*").groupBy("part")
+    answers = (blocks.mapInArrow(open_words, "block bigint, part int, sizes binary, data binary").groupBy("part")
                .applyInArrow(encode, "block bigint, part int, sizes binary, data binary"))
 
     def assemble(block: pa.Table, answered: pa.Table) -> pa.Table:
@@ -131,7 +145,7 @@ def by_distinct_word(docs: DataFrame, text: str, split: Callable[[str], list[str
         answered = answered.sort_by("part").to_pylist()
         none = np.zeros(0, np.uint32)
         sizes = np.concatenate([none, *(_numbers(a["sizes"]) for a in answered)])
-        order = _numbers(row["order"])
+        order = np.argsort(_numbers(row["parts"]), kind="stable")
         words = WordIds(sizes, np.concatenate([none, *(_numbers(a["data"]) for a in answered)]))
         number_to_place = np.empty(len(order), np.int64)
         number_to_place[order] = np.arange(len(order))
@@ -139,4 +153,4 @@ def by_distinct_word(docs: DataFrame, text: str, split: Callable[[str], list[str
         others = pa.ipc.open_stream(unpack(row["others"])).read_all()
         return finish(others, (words.of(codes[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)))
 
-    return blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, schema)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text
     docs = docs.drop(*made)
 
     def make_encoder():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         coder = tokenizers.Tokenizer.from_str(tokenizer)
         coder.encode_special_tokens = True
 
@@ -52,8 +55,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text
                 cut.append(pair)
                 stems.update(dict.fromkeys(pair))
             stems.pop("", None)
-            for stem, found in zip(list(stems), coder.encode_batch_fast(list(stems), add_special_tokens=False), strict=True):
-                stems[stem] = found.ids
+            for some in batched(list(stems), 2000):
+                for stem, found in zip(some, coder.encode_batch_fast(list(some), add_special_tokens=False), strict=True):
+                    stems[stem] = found.ids
             stems[""] = []
             return [stems[a] + stems[b] for a, b in cut]
 
@@ -73,7 +77,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text
             out = out.append_column(name, pa.array(columns[name], pa.list_(pa.int32()) if name == "ids" else pa.int64()))
         return out
 
-    return by_distinct_word(docs, text, _WORD.findall, _stem, make_encoder, finish, widened(docs.drop(text), **made))
+    return by_distinct_word(docs, text, _WORD.findall, _stem, make_encoder, finish, widened(docs.drop(text), **made),
+                            block_bytes=4 << 20)
 
 
 class OpenWindows:
