@@ -156,6 +156,35 @@ def smallest_by_key(df: DataFrame, n: int, seed: int, key_cols: Sequence[str]) -
     return cand.orderBy("_u", *key_cols).limit(n).drop("_u")
 
 
+def held_out(rows: DataFrame, keys: Sequence[str], share: float, seed: int, name: str) -> DataFrame:
+    """Add a flag, true for exactly round(share * rows) rows, drawn by a seeded hash of ``keys``.
+
+    The hash must tell rows apart, so ``keys`` identify a row.  The cut is found
+    by counting: each pass splits the slice that holds it into 4,096 finer
+    ones, so nothing is sorted and only slice counts reach the driver.
+    """
+    slices = 4096
+    drawn = rows.withColumn("_u", seeded_uniform(seed, *keys))
+    numbers = drawn.select("_u").persist()
+    low, width, left = 0.0, 1.0, None
+    while left != 0 and width > 2.0**-48:
+        inside = numbers.where((F.col("_u") >= low) & (F.col("_u") < low + width))
+        width /= slices
+        counts = inside.groupBy(F.floor((F.col("_u") - low) / width).alias("s")).count().orderBy("s").collect()
+        if left is None:
+            left = round(share * sum(r["count"] for r in counts))
+        start = low
+        for row in counts:
+            if left < row["count"]:
+                low = start + row["s"] * width
+                break
+            left -= row["count"]
+        else:
+            low, left = start + width * slices, 0
+    numbers.unpersist()
+    return drawn.withColumn(name, F.col("_u") < low).drop("_u")
+
+
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str], descending: bool = False) -> DataFrame:
     """Cumulative sums of ``sum_cols`` over the distinct values of
     ``order_col`` (ties summed together), plus ``rank`` (1-based index of the

@@ -22,7 +22,7 @@ def monthly_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     anything but P or C (or null) marked unobserved (null).  Rows repeated
     on (shopper_id, period) are copies and count once."""
     raw = read_table(spark, data_dir, "brand_choices")
-    brand = F.upper(F.trim(F.col("brand")))
+    brand = F.upper(F.regexp_replace("brand", r"^\s+|\s+$", ""))
     norm = raw.select(
         "shopper_id", "period", "region", F.when(brand.isin(*BRANDS), brand).alias("brand")
     )

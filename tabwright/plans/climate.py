@@ -4,8 +4,11 @@ splits and window scaling statistics for next-hour forecasting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tabwright.functions import cyclical, epoch_seconds, parse_day_month_year_time
 from tabwright.functions.time import SECONDS_PER_DAY, SECONDS_PER_YEAR
@@ -55,7 +58,9 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly series, written per station and returned from storage."""
     path = job_path(spark, "climate_hourly_series", "hourly", data_dir)
     write_table(hourly_rows(spark, data_dir), path, ["station_id"])
-    return spark.read.parquet(path).select("station_id", "ts", *MEASURES)
+    # The folder names give station_id as text: without a schema its type would be guessed.
+    kind = "station_id bigint, ts timestamp_ntz, " + ", ".join(f"{m} double" for m in MEASURES)
+    return spark.read.schema(kind).parquet(path)
 
 
 def time_features(spark: SparkSession, data_dir: str, job: str = "climate_time_features") -> DataFrame:
@@ -179,3 +184,57 @@ def forecast_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.pow(F.col("t_degc") - F.col("t_day"), 2)).alias("seasonal_mse"),
         F.avg(F.pow(F.col("t_degc") - F.col("t_mean"), 2)).alias("mean_mse"),
     )
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _least_squares(sums: pd.Series) -> pd.Series:
+    """Intercept and slopes from the flattened matrix of summed products of (1, x..., y)."""
+    def solve(flat):
+        size = int(len(flat) ** 0.5)
+        products = np.asarray(flat, float).reshape(size, size)
+        return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=None)[0]
+
+    return sums.map(solve)
+
+
+def nightly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour temperature per station from a linear model of the five hours
+    before, refitted every midnight on all earlier samples; each day's mean
+    squared error beside that of the earlier mean.
+
+    Days with fewer than 24 earlier samples are left out.  A fit needs only
+    sums of products, so samples are added up per station and day and the days
+    are then accumulated: no sample is read twice for later days.  Writes every
+    forecast beside the actual temperature, and each station's newest
+    coefficients (intercept first).
+    """
+    job = "climate_forecast_nightly"
+    complete = F.col("y").isNotNull() & ~F.exists("x", lambda v: v.isNull())
+    samples = temperature_windows(spark, data_dir, job).where(complete).withColumn("day", F.to_date("ts"))
+    samples = materialize(samples, spark, job, "samples", data_dir)
+    terms = [F.lit(1.0), *[F.col("x")[i] for i in range(5)], F.col("y")]
+    size = range(len(terms))
+    daily = samples.groupBy("station_id", "day").agg(
+        *[F.sum(terms[i] * terms[j]).alias(f"s{i}{j}") for i in size for j in size if i <= j])
+
+    def accumulated(last: int):
+        days = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, last)
+        return F.array(*[F.sum(f"s{min(i, j)}{max(i, j)}").over(days) for i in size for j in size])
+
+    sums = materialize(daily.select("station_id", "day", accumulated(-1).alias("earlier"), accumulated(0).alias("so_far")),
+                       spark, job, "sums", data_dir)
+    newest = sums.groupBy("station_id").agg(F.max_by("so_far", "day").alias("so_far"))
+    write_table(newest.select("station_id", _least_squares("so_far").alias("coefficients")),
+                job_path(spark, job, "coefficients", data_dir))
+
+    models = sums.where(F.col("earlier")[0] >= 24).select(
+        "station_id", "day", F.col("earlier")[0].cast("bigint").alias("n_train"),
+        (F.col("earlier")[len(terms) - 1] / F.col("earlier")[0]).alias("mean"), _least_squares("earlier").alias("b"))
+    forecast = sum((F.col("b")[i] * terms[i] for i in range(1, 6)), F.col("b")[0])
+    forecasts = materialize(samples.join(models, ["station_id", "day"]).select(
+        "station_id", "ts", "day", "n_train", "mean", F.col("y").alias("actual"), forecast.alias("forecast")),
+        spark, job, "forecasts", data_dir)
+    return forecasts.groupBy("station_id", "day", "n_train").agg(
+        F.count("*").alias("n_test"), F.avg((F.col("actual") - F.col("forecast")) ** 2).alias("mse"),
+        F.avg((F.col("actual") - F.col("mean")) ** 2).alias("baseline_mse"),
+    ).select("station_id", "day", "n_train", "n_test", "mse", "baseline_mse")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import profile
-from tabwright.operators.clean import seeded_uniform
 from tabwright.operators.evaluate import rank_models, regression_metrics
 from tabwright.operators.learners import (
     boosted_regressor,
@@ -19,6 +18,7 @@ from tabwright.operators.learners import (
     vector_of,
 )
 from tabwright.operators.linear import fit_least_squares
+from tabwright.operators.ordered import held_out
 from tabwright.session import job_path, write_table
 from tabwright.sources.whitespace import stitch_records
 from tabwright.tables import read_table
@@ -104,10 +104,9 @@ def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_records(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Seeded 70/30 split by record key, independent of partitioning."""
-    u = seeded_uniform(SPLIT_SEED, "file_name", "record_no")
-    keyed = recs.withColumn("_u", u)
-    return keyed.where(F.col("_u") >= TEST_SHARE).drop("_u"), keyed.where(F.col("_u") < TEST_SHARE).drop("_u")
+    """Seeded 70/30 split by record key, exact to the row and independent of partitioning."""
+    drawn = held_out(recs, ["file_name", "record_no"], TEST_SHARE, SPLIT_SEED, "_test")
+    return drawn.where("not _test").drop("_test"), drawn.where("_test").drop("_test")
 
 
 def price_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

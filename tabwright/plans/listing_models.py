@@ -10,16 +10,14 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.clean import seeded_uniform
 from tabwright.operators.evaluate import rank_models, regression_metrics
-from tabwright.operators.extra_trees import ExtraTreesModel, fit_extra_trees
-from tabwright.operators.learners import forest_regressor, vector_of
+from tabwright.operators.forests import Forest, Growth, fit_forests
 from tabwright.operators.linear import fit_least_squares
-from tabwright.operators.ordered import occurrences
+from tabwright.operators.ordered import held_out, occurrences
 from tabwright.plans import listing_features
 from tabwright.plans.listing_features import CATEGORY_COLUMNS, FEATURE_COLUMNS
 from tabwright.session import job_path, materialize, write_table
@@ -32,7 +30,8 @@ NUMERIC_FEATURES = [
     "bedrooms", "beds", "extra_people", "minimum_nights", "instant_bookable", "is_business_travel_ready",
     "ano", "mes", "n_amenities",
 ]
-EXTRA_TREES = {"num_trees": 24, "max_depth": 16}
+# Both forests have 100 fully grown trees that try every feature at each node.
+FORESTS = {"forest": Growth(), "extra_trees": Growth(random_cuts=True, bootstrap=False)}
 ABLATIONS = [
     ("all", []),
     ("no_business_travel", ["is_business_travel_ready"]),
@@ -105,7 +104,10 @@ class Encoding:
 
 
 def fit_encoding(features: DataFrame, dropped: list[str] | None = None) -> Encoding:
-    """Sorted levels of each category column: one small row per level."""
+    """Sorted levels of each category column: one small row per level.
+
+    ``dropped`` columns, such as those too sparse to keep, are no features.
+    """
     vocab = vocabulary_of(features).select("column", "level", "position").collect()
     levels: dict[str, list[str]] = {c: [] for c in CATEGORY_COLUMNS}
     for r in sorted(vocab, key=lambda r: (r["column"], r["position"])):
@@ -120,14 +122,14 @@ def fit_encoding(features: DataFrame, dropped: list[str] | None = None) -> Encod
 def split_rows(features: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Every feature row (copies kept) with ``split`` 'train' or 'test'.
 
-    Each row occurrence is 'test' with probability ``test_share`` from a
-    seeded hash of its values and copy number: repeatable and independent of
+    Exactly the rounded ``test_share`` of the row occurrences is 'test', drawn
+    by a seeded hash of values and copy number: repeatable and independent of
     partitioning; copies are counted first, so a row repeated very often is
     expanded by many tasks.
     """
     occ = occurrences(features, FEATURE_COLUMNS)
-    u = seeded_uniform(seed, *FEATURE_COLUMNS, "_occurrence")
-    return occ.withColumn("split", F.when(u < test_share, F.lit("test")).otherwise(F.lit("train"))).drop("_occurrence")
+    drawn = held_out(occ, [*FEATURE_COLUMNS, "_occurrence"], test_share, seed, "_test")
+    return drawn.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_occurrence", "_test")
 
 
 # --- the deployable model ------------------------------------------------------------------
@@ -151,13 +153,8 @@ class PriceModel:
         spark = df.sparkSession
         enc = self.encoding.encode(df, keep)
         names = self.encoding.internal_names()
-        if self.kind == "extra_trees":
-            model: ExtraTreesModel = self.learner
-            renamed = ExtraTreesModel(names, model.nodes, model.max_depth)
-            return enc.select(*keep, renamed.predict_column(spark).alias("prediction"))
-        if self.kind == "forest":
-            vec = vector_of(enc, names, None, keep)
-            return self.learner.transform(vec).select(*keep, "prediction")
+        if self.kind in FORESTS:
+            return enc.select(*keep, self.learner.predict_column(spark, names).alias("prediction"))
         intercept, coefs = self.learner
         expr: Column = F.lit(float(intercept))
         for n, b in zip(names, coefs):
@@ -175,19 +172,15 @@ class PriceModel:
             intercept, coefs = self.learner
             meta["linear"] = {"intercept": float(intercept), "coefficients": [float(c) for c in coefs]}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").parquet(f"{path}/meta")
-        if self.kind == "extra_trees":
+        if self.kind in FORESTS:
             self.learner.save(f"{path}/learner", spark)
-        elif self.kind == "forest":
-            self.learner.write().overwrite().save(f"{path}/learner")
 
     @staticmethod
     def load(path: str, spark: SparkSession) -> PriceModel:
         meta = json.loads(spark.read.parquet(f"{path}/meta").first()["meta"])
         kind = meta["kind"]
-        if kind == "extra_trees":
-            learner = ExtraTreesModel.load(f"{path}/learner", spark)
-        elif kind == "forest":
-            learner = RandomForestRegressionModel.load(f"{path}/learner")
+        if kind in FORESTS:
+            learner = Forest.load(f"{path}/learner", spark)
         else:
             learner = (meta["linear"]["intercept"], np.array(meta["linear"]["coefficients"]))
         return PriceModel(kind, Encoding.from_json(meta["encoding"]), learner, meta["level_map"], meta["fences"])
@@ -213,10 +206,8 @@ def fit_model(kind: str, train_enc: DataFrame, encoding: Encoding, prep) -> Pric
     if kind == "linear":
         fit = fit_least_squares(train_enc, names, LABEL)
         learner = (fit.intercept, fit.coefficients)
-    elif kind == "forest":
-        learner = forest_regressor().fit(vector_of(train_enc, names, LABEL))
     else:
-        learner = fit_extra_trees(train_enc, names, LABEL, **EXTRA_TREES)
+        learner = fit_forests(train_enc, {kind: names}, LABEL, FORESTS[kind])[kind]
     return PriceModel(kind, encoding, learner, _level_map(prep), _fences(prep))
 
 
@@ -263,7 +254,7 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions and saves the best model with its cleaning state."""
     job = "listing_price_model"
     p = prepared(spark, data_dir, job)
-    encoding = fit_encoding(p.rows)
+    encoding = fit_encoding(p.rows, p.prep.sparse)
     train = encoding.encode(p.rows.where(F.col("split") == "train"), [LABEL])
     train = materialize(train, spark, job, "train_encoded", data_dir)
     test = p.rows.where(F.col("split") == "test")
@@ -289,13 +280,16 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     the smallest variant is saved as the deployed model."""
     job = "listing_feature_ablation"
     p = prepared(spark, data_dir, job)
-    full = fit_encoding(p.rows)
+    full = fit_encoding(p.rows, p.prep.sparse)
     rows = []
     test_raw = p.rows.where(F.col("split") == "test")
-    for variant, dropped in ABLATIONS:
-        encoding = Encoding(full.levels, full.numeric, dropped)
-        train = materialize(encoding.encode(p.rows.where(F.col("split") == "train"), [LABEL]), spark, job, f"train_{variant}", data_dir)
-        model = fit_model("extra_trees", train, encoding, p.prep)
+    train = materialize(full.encode(p.rows.where(F.col("split") == "train"), [LABEL]), spark, job, "train", data_dir)
+    encoded = dict(zip(full.feature_names, full.internal_names()))
+    encodings = {v: Encoding(full.levels, full.numeric, [*full.dropped, *dropped]) for v, dropped in ABLATIONS}
+    forests = fit_forests(train, {v: [encoded[f] for f in e.feature_names] for v, e in encodings.items()}, LABEL,
+                          FORESTS["extra_trees"])
+    for variant, encoding in encodings.items():
+        model = PriceModel("extra_trees", encoding, forests[variant], _level_map(p.prep), _fences(p.prep))
         preds = model.predict(test_raw, [LABEL]).select(F.col(LABEL).alias("actual"), "prediction")
         m = regression_metrics(preds, "actual", "prediction").first()
         rows.append((variant, len(encoding.feature_names), int(m["n"]), m["r2"], m["rmse"], m["mae"]))
@@ -313,7 +307,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     score every feature row with both copies."""
     job = "listing_model_round_trip"
     p = prepared(spark, data_dir, job)
-    encoding = fit_encoding(p.rows)
+    encoding = fit_encoding(p.rows, p.prep.sparse)
     train = materialize(encoding.encode(p.rows.where(F.col("split") == "train"), [LABEL]), spark, job, "train_encoded", data_dir)
     model = fit_model("extra_trees", train, encoding, p.prep)
     path = job_path(spark, job, "model", data_dir)
@@ -330,6 +324,8 @@ def load_or_train_deployed(spark: SparkSession, data_dir: str) -> PriceModel:
     path = deployed_model_path(spark, data_dir)
     try:
         return PriceModel.load(path, spark)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         feature_ablation(spark, data_dir)
         return PriceModel.load(path, spark)

@@ -30,7 +30,7 @@ def score_requests(requests: DataFrame, model: PriceModel) -> DataFrame:
     """``request_id``, ``status`` and ``predicted_price`` for each request.
 
     Categories match training levels by exact text; a collapsed training
-    level maps to its collapsed label; an unseen level sets all of its
+    level and the collapsed label itself give the same price; an unseen level sets all of its
     column's indicators to 0 (status 'unknown_category').  Any null feature
     gives 'missing_value' and no price.  Stateless, so it serves both bulk
     tables and streaming micro-batches.
@@ -41,9 +41,8 @@ def score_requests(requests: DataFrame, model: PriceModel) -> DataFrame:
     mapped = []
     known = F.lit(True)
     for c in used_categories:
-        m = dict(model.level_map.get(c, {}))
-        if not m:
-            m = {v: v for v in enc.levels.get(c, [])}
+        # A label that rare levels were collapsed to is a level itself.
+        m = {v: v for v in enc.levels.get(c, [])} | model.level_map.get(c, {})
         look = _lookup(m)
         label = F.try_element_at(look, F.col(c)) if look is not None else F.lit(None).cast("string")
         mapped.append(label.alias(c))

@@ -10,11 +10,10 @@ from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.operators.clean import seeded_uniform
 from tabwright.operators.evaluate import regression_metrics
 from tabwright.operators.learners import forest_regressor, vector_of
 from tabwright.operators.linear import fit_least_squares
-from tabwright.operators.ordered import occurrences
+from tabwright.operators.ordered import held_out, occurrences
 from tabwright.session import job_path, write_table
 from tabwright.tables import read_table
 
@@ -96,8 +95,8 @@ def game_publisher_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publisher from release year and global sales with one decision tree
     (every training publisher a class), against the majority-class baseline."""
     df = read_table(spark, data_dir, "game_sales").where(F.col("year").isNotNull() & F.col("publisher").isNotNull())
-    u = seeded_uniform(5, "game_id")
-    df = df.withColumn("_test", u < 0.2)
+    columns = df.columns
+    df = held_out(occurrences(df, columns), [*columns, "_occurrence"], 0.2, 5, "_test").persist()
     train = df.where(~F.col("_test"))
     test = df.where(F.col("_test"))
     indexer = StringIndexer(inputCol="publisher", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
@@ -111,6 +110,7 @@ def game_publisher_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()["a"]
     base_acc = test.agg(F.avg((F.col("publisher") == F.lit(majority)).cast("double")).alias("b")).first()["b"]
     n_train, n_test = train.count(), test.count()
+    df.unpersist()
     return spark.createDataFrame(
         [(n_train, n_test, len(classes), acc, base_acc)],
         "n_train bigint, n_test bigint, n_classes bigint, accuracy double, baseline_accuracy double",
@@ -126,8 +126,7 @@ def ad_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
     on a seeded 30% held out."""
     df = read_table(spark, data_dir, "ad_campaigns").na.drop(subset=[*AD_FEATURES, "vendas"])
     occ = occurrences(df, AD_COLUMNS)
-    u = seeded_uniform(11, *AD_COLUMNS, "_occurrence")
-    rows = occ.withColumn("_test", u < 0.3).persist()
+    rows = held_out(occ, [*AD_COLUMNS, "_occurrence"], 0.3, 11, "_test").persist()
     train = rows.where(~F.col("_test"))
     test = rows.where(F.col("_test"))
     fit = fit_least_squares(train, AD_FEATURES, "vendas")

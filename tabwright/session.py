@@ -22,10 +22,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    cores = os.cpu_count() or 8
+    if shuffle_partitions is None and (master or "").startswith("local"):
+        shuffle_partitions = os.cpu_count() or 8
+    if shuffle_partitions:  # a cluster keeps its own setting
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -73,7 +75,8 @@ def job_path(spark: SparkSession, job: str, name: str, data_dir: str) -> str:
     """
     from tabwright import __version__
 
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    address = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(address.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tabwright-{__version__}/{job}/{digest}/{name}"
 
 

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.plans import heart_models, housing, listing_models, quotes, trees
+from tabwright.plans import climate, heart_models, housing, listing_models, quotes, trees
 from tabwright.streaming import jobs as streams
 
 
@@ -29,7 +29,7 @@ def test_random_split_share(spark, small):
     out = listing_models.random_split(spark, small).toPandas()
     n = len(out)
     test = (out["split"] == "test").sum()
-    assert abs(test - 0.25 * n) <= 4 * (0.1875 * n) ** 0.5
+    assert test == round(0.25 * n)
     again = listing_models.random_split(spark, small).toPandas()
     assert sorted(map(tuple, out.values)) == sorted(map(tuple, again.values))
 
@@ -72,3 +72,22 @@ def test_cpu_stream_once_and_restartable(spark, small):
     assert first.groupBy("host_id", "ts").count().where("count > 1").count() == 0
     again = streams.cpu_anomaly_stream(spark, small)
     assert again.count() == n
+
+
+def test_nightly_forecast_beats_the_mean(spark, small):
+    days = climate.nightly_forecast(spark, small).toPandas()
+    assert len(days) and (days["n_train"] >= 24).all()
+    assert (days["mse"] * days["n_test"]).sum() < (days["baseline_mse"] * days["n_test"]).sum()
+
+
+def test_grid_search_scores_every_setting(spark, small):
+    grid = heart_models.grid_search(spark, small).toPandas()
+    assert len(grid) == 324 and grid["mean_accuracy"].between(0, 1).all()
+    assert grid.loc[grid["rank"] == 1, "test_accuracy"].notna().all()
+
+
+def test_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/cpu_metrics.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/cpu_metrics.parquet")
+    got = streams.cpu_anomaly_stream(spark, str(tmp_path))
+    assert got.count() == streams.cpu_anomaly_stream(spark, small).count() > 0

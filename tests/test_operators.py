@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tabwright.operators import profile
 from tabwright.operators.clean import iqr_trim_chain
-from tabwright.operators.extra_trees import fit_extra_trees
+from tabwright.operators.forests import Growth, descend, fit_forests, grow_tree
 from tabwright.operators.linear import fit_least_squares
 from tabwright.operators.neighbours import knn
-from tabwright.operators.ordered import occurrences, ordinal, smallest_by_key
+from tabwright.operators.ordered import held_out, occurrences, ordinal, smallest_by_key
 from tabwright.operators.quantiles import quantiles
 
 
@@ -120,18 +120,38 @@ def test_knn_matches_brute_force(spark):
         assert list(got[got.qid == q].sort_values("nn")["tid"]) == want
 
 
-def test_extra_trees_beat_constant_and_are_deterministic(spark):
+@pytest.mark.parametrize("how", [Growth(), Growth(random_cuts=True, bootstrap=False)])
+def test_forests_beat_the_mean_and_do_not_depend_on_partitions(spark, how):
     rng = np.random.default_rng(4)
     x = rng.uniform(-2, 2, size=(400, 2))
     y = np.where(x[:, 0] > 0, 5.0, -5.0) + x[:, 1] + rng.normal(0, 0.1, 400)
     df = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "y": y}))
-    model = fit_extra_trees(df, ["a", "b"], "y", num_trees=6, max_depth=6)
-    pred = model.predict_matrix(x)
-    assert np.mean((pred - y) ** 2) < 0.2 * np.var(y)
-    again = fit_extra_trees(df.repartition(3), ["a", "b"], "y", num_trees=6, max_depth=6)
-    assert np.allclose(again.predict_matrix(x), pred)
-    col = df.select(model.predict_column(spark).alias("p")).toPandas()["p"].to_numpy()
-    assert np.allclose(col, pred)
+    forest = fit_forests(df, {"both": ["a", "b"]}, "y", how, 6)["both"]
+    got = df.select("y", forest.predict_column(spark).alias("p")).toPandas()
+    assert np.mean((got["p"] - got["y"]) ** 2) < 0.1 * np.var(y)
+    assert fit_forests(df.repartition(3), {"both": ["a", "b"]}, "y", how, 6)["both"].trees == forest.trees
+
+
+def test_trees_grow_until_pure_and_respect_their_limits():
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(size=(200, 3)), rng.integers(0, 2, (200, 1)).astype(float)
+
+    def grown(**limits):
+        return grow_tree(x, y, Growth(bootstrap=False, **limits), np.random.default_rng(1))
+
+    *_, leaf = descend(grown(), x)
+    assert (grown()["value"][leaf, 0] == y[:, 0]).all()
+    large = grown(min_split=20)
+    assert len(large) < len(grown()) and large["rows"][large["feature"] >= 0].min() >= 20
+    assert grown(min_leaf=7)["rows"].min() >= 7
+    assert len(list(descend(grown(max_depth=3), x))) == 4
+
+
+def test_held_out_share_is_exact(spark):
+    for rows, share in ((1, 0.3), (10, 0.25), (5003, 0.4)):
+        out = held_out(spark.range(rows), ["id"], share, 3, "test")
+        assert out.where("test").count() == round(rows * share)
+    assert held_out(spark.range(0), ["id"], 0.5, 3, "test").count() == 0
 
 
 def test_keyless_quantiles_same_on_both_paths(spark, monkeypatch):
