@@ -1,10 +1,8 @@
-"""Main text of web pages by wrapper induction.
+"""Main text of web pages.
 
-Pages of one host share a layout.  A few pages per host are parsed and their
-element trees aligned by simple tree matching: nodes whose text stays the same
-are template, nodes whose text varies are slots.  The element that holds the
-varying text becomes the host's wrapper, and every page of the host is cut out
-by it.
+A page is read as lines of text, each with the path of the block that holds
+it.  Pages that mark their text with ``article`` or ``main`` are cut to it; of
+other pages every line counts, wherever it lies.
 """
 
 from __future__ import annotations
@@ -12,10 +10,8 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabwright.llm.scratch import widened
 
@@ -35,35 +31,49 @@ _BLANK = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("name", "tag", "aside", "items")
+    __slots__ = ("tag", "aside", "items")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]] = ()):
         named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role"))
         self.tag, self.items = tag, []
-        self.name = f"{tag}.{named.split()[0]}" if named and "class" in dict(attributes) else tag
         self.aside = tag in ASIDE or any(k == "hidden" for k, _ in attributes) or bool(
             named and tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(named))
 
     def elements(self) -> list[Node]:
         return [i for i in self.items if isinstance(i, Node) and not i.aside]
 
-    def text(self) -> str:
-        """Blocks joined by line feeds, white space within a block as one blank."""
-        parts: list[str] = []
+    def lines(self) -> list[tuple[str, str]]:
+        """Each line of text after the path of its block.
 
-        def walk(node: Node) -> None:
-            edge = "\n" if node.tag in BLOCKS else ""
-            parts.append(edge)
-            for item in node.items:
-                if isinstance(item, str):
-                    parts.append(_BLANK.sub(" ", item))
-                elif not item.aside and not (item.tag == "header" and node.tag not in ("article", "section")):
-                    walk(item)
-            parts.append(edge)
+        Blocks start and end a line; white space within one becomes one blank.
+        """
+        found: list[tuple[str, str]] = []
+        run: list[str] = []
+
+        def end(path: str) -> None:
+            line = _BLANK.sub(" ", "".join(run)).strip()
+            run.clear()
+            if line:
+                found.append((path, line))
 
-        walk(self)
-        lines = (_BLANK.sub(" ", line).strip() for line in "".join(parts).split("\n"))
-        return "\n".join(line for line in lines if line)
+        pending = [(self, self.tag, iter(self.items))]
+        while pending:
+            node, path, items = pending[-1]
+            for item in items:
+                if isinstance(item, str):
+                    run.append(item)
+                elif not item.aside and not (item.tag == "header" and node.tag in ("#page", "html", "body")):
+                    inner = path
+                    if item.tag in BLOCKS:
+                        end(path)
+                        inner = f"{path}/{item.tag}"
+                    pending.append((item, inner, iter(item.items)))
+                    break
+            else:
+                pending.pop()
+                if node.tag in BLOCKS or not pending:
+                    end(path)
+        return found
 
 
 class _Tree(HTMLParser):
@@ -109,111 +119,30 @@ def parse(html: str | None) -> Node:
     return tree.open[0]
 
 
-def match(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
-    """Simple tree matching: the largest order-keeping pairing of equal names.
-
-    Works level by level: children are paired by a longest common subsequence
-    of their names, then pairs are matched below.
-    """
-    pairs: list[tuple[Node, Node]] = []
-    pending = [(a, b)]
-    while pending:
-        a, b = pending.pop()
-        while a and b and a[0].name == b[0].name:  # common start
-            pairs.append((a[0], b[0]))
-            pending.append((a[0].elements(), b[0].elements()))
-            a, b = a[1:], b[1:]
-        if not a or not b:
-            continue
-        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i in range(len(a) - 1, -1, -1):
-            for j in range(len(b) - 1, -1, -1):
-                best[i][j] = best[i + 1][j + 1] + 1 if a[i].name == b[j].name else max(best[i + 1][j], best[i][j + 1])
-        i = j = 0
-        while i < len(a) and j < len(b):
-            if a[i].name == b[j].name:
-                pairs.append((a[i], b[j]))
-                pending.append((a[i].elements(), b[j].elements()))
-                i, j = i + 1, j + 1
-            elif best[i + 1][j] >= best[i][j + 1]:
-                i += 1
-            else:
-                j += 1
-    return pairs
-
-
-def induce(pages: list[str | None]) -> list[str]:
-    """The names from the page's root down to the element with the varying text.
-
-    Empty when the pages don't vary, as with a single page or only copies.
-    """
-    trees = [parse(p) for p in pages]
-    varying: dict[int, int] = {}
-    for other in trees[1:]:
-        for mine, theirs in match([trees[0]], [other]):
-            text = mine.text()
-            if text != theirs.text():
-                varying[id(mine)] = varying.get(id(mine), 0) + len(text)
-    path, node = [], trees[0] if trees else None
-    while node is not None and varying.get(id(node)):
-        nodes = [n for n in node.elements() if varying.get(id(n), 0) > 0.5 * varying[id(node)]]
-        if not nodes or nodes[0].tag in ("p", "h1", "h2", "h3", "b", "span", "a", "pre", "li", "td", "tr"):
-            break
-        node = nodes[0]
-        path.append(node.name)
-        if node.tag in ("article", "main"):
-            break
-    return path
-
-
-def cut_out(html: str | None, path: list[str]) -> str:
-    """The text under ``path``; without one, of the article or else of the page."""
-    root = parse(html)
-    nodes = [root]
-    for name in path:
-        nodes = [child for node in nodes for child in node.elements() if child.name == name]
-    text = "\n".join(filter(None, (n.text() for n in nodes))) if path else ""
-    if text:
-        return text
+def main_lines(root: Node) -> list[tuple[str, str]]:
+    """The lines of the page's ``article`` and ``main`` elements, else of the whole page."""
     pending, articles = [root], []
-    while pending:
-        node = pending.pop(0)
+    for node in pending:
         if node.tag in ("article", "main"):
             articles.append(node)
         else:
             pending.extend(node.elements())
-    return "\n".join(filter(None, (n.text() for n in articles or [root])))
+    return [line for node in articles or [root] for line in node.lines()]
 
 
-def main_text(pages: DataFrame, url: str = "url", html: str = "html", sample: int = 6) -> DataFrame:
+def main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text, and its ``n_chars``.
 
-    Each host's wrapper is induced from its ``sample`` pages with the lowest
-    hashes, so a host with very many pages costs no more to learn; every page
-    is then read in full.  Pages without a host share the general rule.  Null
-    or empty pages have an empty text.  Columns ``text`` and ``n_chars`` are
-    replaced.
+    Null or empty pages have an empty text.  Columns ``text`` and ``n_chars``
+    are replaced.
     """
     pages = pages.drop(*{"text", "n_chars"} - {html})
-    hosts = pages.withColumn("_host", F.lower(F.regexp_extract(url, r"^\w+://(?:[^/@?#]*@)?([^/:?#]+)", 1)))
-    first = Window.partitionBy("_host").orderBy(F.xxhash64(url, html), url, html)
-    known = (hosts.where("_host != ''").select("_host", F.col(url).alias("_url"), F.col(html).alias("_html"),
-                                               F.row_number().over(first).alias("_place"))
-             .where(F.col("_place") <= sample))
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        path = induce(group.sort_values("_place")["_html"].drop_duplicates().tolist())
-        return pd.DataFrame({"_host": group["_host"].iloc[:1], "_path": [" ".join(path)]})
-
-    paths = known.select("_host", "_place", "_html").groupBy("_host").applyInPandas(learn, "_host string, _path string")
     keep = [c for c in pages.columns if c != html]
 
     def run(batches):
         for batch in batches:
-            texts = [cut_out(h.as_py(), (p.as_py() or "").split()) for h, p in
-                     zip(batch.column(len(keep)), batch.column(len(keep) + 1), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string()),
+            texts = ["\n".join(line for _, line in main_lines(parse(h.as_py()))) for h in batch.column(len(keep))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], [*keep, "text", "n_chars"])
 
-    return (hosts.join(paths, "_host", "left").select(*keep, html, "_path")
-            .mapInArrow(run, widened(pages.drop(html), text="string", n_chars="bigint")))
+    return pages.select(*keep, html).mapInArrow(run, widened(pages.drop(html), text="string", n_chars="bigint"))
