@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tabwright.session import shared_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps reread files that every executor sees, so neither a lost
@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     its own; the folders can be emptied when no job runs.
     """
     path = f"{shared_dir(df.sparkSession)}/tabwright-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

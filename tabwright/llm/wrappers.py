@@ -1,8 +1,10 @@
-"""Main text of web pages.
+"""Main text of web pages by wrapper induction.
 
 A page is read as lines of text, each with the path of the block that holds
 it.  Pages that mark their text with ``article`` or ``main`` are cut to it; of
-other pages every line counts, wherever it lies.
+other pages every line counts, wherever it lies.  Lines are then counted over
+all pages of a host: those that stay the same at the same place are the host's
+template and are left out, those that vary are slots and are kept.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabwright.llm.scratch import widened
+from tabwright.llm.scratch import stored, widened
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body br caption center dd details div dl dt fieldset figcaption "
@@ -28,6 +31,8 @@ ASIDE_NAMES = re.compile(
     r"footer|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|share|"
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _BLANK = re.compile(r"\s+")
+# Fewer pages with the same line may as well be versions of one text.
+LEAST_PAGES = 3
 
 
 class Node:
@@ -130,19 +135,54 @@ def main_lines(root: Node) -> list[tuple[str, str]]:
     return [line for node in articles or [root] for line in node.lines()]
 
 
-def main_text(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Replace ``html`` by ``text``, the page's main text, and its ``n_chars``.
+def read_lines(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Replace ``html`` by ``_host``, ``_paths`` and ``_lines``, read from every page.
 
-    Null or empty pages have an empty text.  Columns ``text`` and ``n_chars``
-    are replaced.
+    Pages without a host have an empty one.
     """
-    pages = pages.drop(*{"text", "n_chars"} - {html})
     keep = [c for c in pages.columns if c != html]
+    host = F.lower(F.regexp_extract(url, r"^\w+://(?:[^/@?#]*@)?([^/:?#]+)", 1))
 
     def run(batches):
         for batch in batches:
-            texts = ["\n".join(line for _, line in main_lines(parse(h.as_py()))) for h in batch.column(len(keep))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string()),
-                                              pa.array([len(t) for t in texts], pa.int64())], [*keep, "text", "n_chars"])
+            read = [main_lines(parse(h.as_py())) for h in batch.column(len(keep) + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array([[path for path, _ in page] for page in read], pa.list_(pa.string())),
+                 pa.array([[line for _, line in page] for page in read], pa.list_(pa.string()))],
+                [*keep, "_host", "_paths", "_lines"])
+
+    return (pages.select(*keep, F.coalesce(host, F.lit("")).alias("_host"), html)
+            .mapInArrow(run, widened(pages.drop(html), _host="string", _paths="array<string>", _lines="array<string>")))
+
+
+def templates(read: DataFrame) -> DataFrame:
+    """The template of each host: ``_host`` and the keys of its constant lines.
+
+    A line is constant when more than half of the host's pages, and at least
+    ``LEAST_PAGES``, have it at the same path.  Pages with the same lines count
+    once, so copies of a page don't make its text a template.
+    """
+    pages = read.where("_host != ''").select("_host", F.array_distinct("_keys").alias("_keys")).distinct()
+    counts = pages.select("_host", F.explode("_keys").alias("_key")).groupBy("_host", "_key").agg(F.count("*").alias("_n"))
+    totals = pages.groupBy("_host").agg(F.count("*").alias("_pages"))
+    return (counts.where(F.col("_n") >= LEAST_PAGES).join(totals, "_host").where("2 * _n > _pages")
+            .groupBy("_host").agg(F.collect_list("_key").alias("_template")))
 
-    return pages.select(*keep, html).mapInArrow(run, widened(pages.drop(html), text="string", n_chars="bigint"))
+
+def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Replace ``html`` by ``text``, the page's main text, and its ``n_chars``.
+
+    Every page is read once, and every page of a host counts for its template.
+    Pages without a host keep all their lines.  Null or empty pages have an
+    empty text.  Columns ``text`` and ``n_chars`` are replaced.
+    """
+    pages = pages.drop(*{"text", "n_chars"} - {html})
+    keep = [c for c in pages.columns if c != html]
+    keys = F.zip_with("_paths", "_lines", lambda path, line: F.xxhash64(path, line))
+    read = stored(read_lines(pages, url, html), "page-lines", compression="zstd").withColumn("_keys", keys)
+    # Stored, the templates have a known size: small ones go to every task, large ones are joined by host.
+    known = stored(templates(read), "page-templates")
+    slots = F.filter("_lines", lambda _, i: ~F.array_contains("_template", F.get("_keys", i)))
+    text = F.array_join(F.when(F.col("_template").isNull(), F.col("_lines")).otherwise(slots), "\n")
+    return (read.join(known, "_host", "left").select(*keep, text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
