@@ -3,8 +3,9 @@
 A page is read as lines of text, each with the path of the block that holds
 it.  Pages that mark their text with ``article`` or ``main`` are cut to it; of
 other pages every line counts, wherever it lies.  Lines are then counted over
-all pages of a host: those that stay the same at the same place are the host's
-template and are left out, those that vary are slots and are kept.
+all pages of a host and of each of its layouts: those that stay the same at the
+same place are template and are left out, those that vary are slots and are
+kept.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.scratch import stored, widened
@@ -23,6 +24,7 @@ BLOCKS = set("address article aside blockquote body br caption center dd details
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
              "tbody td tfoot th thead tr ul".split())
 CLOSED_BY_ITSELF = {"li": {"ul", "ol"}, "td": {"tr"}, "th": {"tr"}, "tr": {"table"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select"}}
+FRAMES = set("article center div main section table tbody td tr".split())
 # Elements, and words in class, id or role, that never hold main text.
 ASIDE = set("aside button dialog footer form head iframe menu nav noscript script select style svg template textarea "
             "title".split())
@@ -31,16 +33,18 @@ ASIDE_NAMES = re.compile(
     r"footer|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|share|"
     r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _BLANK = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 # Fewer pages with the same line may as well be versions of one text.
 LEAST_PAGES = 3
 
 
 class Node:
-    __slots__ = ("tag", "aside", "items")
+    __slots__ = ("name", "tag", "aside", "items")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]] = ()):
         named = " ".join(v for k, v in attributes if v and k in ("class", "id", "role"))
         self.tag, self.items = tag, []
+        self.name = f"{tag}.{_DIGITS.sub('', named.split()[0])}" if named.strip() else tag
         self.aside = tag in ASIDE or any(k == "hidden" for k, _ in attributes) or bool(
             named and tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(named))
 
@@ -135,8 +139,20 @@ def main_lines(root: Node) -> list[tuple[str, str]]:
     return [line for node in articles or [root] for line in node.lines()]
 
 
+def layout(root: Node) -> str:
+    """The names of the frames that divide the page, down to those that hold text elements."""
+    names, pending = set(), [root]
+    for node in pending:
+        inner = node.elements()
+        frames = [n for n in inner if n.tag in FRAMES or n.tag in ("html", "body")]
+        if len(frames) == len(inner) or node.tag in ("#page", "html", "body"):
+            names.update(n.name for n in frames if n.tag in FRAMES)
+            pending.extend(frames)
+    return " ".join(sorted(names))
+
+
 def read_lines(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Replace ``html`` by ``_host``, ``_paths`` and ``_lines``, read from every page.
+    """Replace ``html`` by ``_host``, ``_layout``, ``_paths`` and ``_lines``, read from every page.
 
     Pages without a host have an empty one.
     """
@@ -145,44 +161,57 @@ def read_lines(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
     def run(batches):
         for batch in batches:
-            read = [main_lines(parse(h.as_py())) for h in batch.column(len(keep) + 1)]
+            layouts, paths, lines = [], [], []
+            for page in batch.column(len(keep) + 1):
+                root = parse(page.as_py())
+                found = main_lines(root)
+                layouts.append(layout(root))
+                paths.append([path for path, _ in found])
+                lines.append([line for _, line in found])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([[path for path, _ in page] for page in read], pa.list_(pa.string())),
-                 pa.array([[line for _, line in page] for page in read], pa.list_(pa.string()))],
-                [*keep, "_host", "_paths", "_lines"])
+                [*batch.columns[:-1], pa.array(layouts, pa.string()), pa.array(paths, pa.list_(pa.string())),
+                 pa.array(lines, pa.list_(pa.string()))], [*keep, "_host", "_layout", "_paths", "_lines"])
 
     return (pages.select(*keep, F.coalesce(host, F.lit("")).alias("_host"), html)
-            .mapInArrow(run, widened(pages.drop(html), _host="string", _paths="array<string>", _lines="array<string>")))
+            .mapInArrow(run, widened(pages.drop(html), _host="string", _layout="string", _paths="array<string>",
+                                     _lines="array<string>")))
 
 
 def templates(read: DataFrame) -> DataFrame:
-    """The template of each host: ``_host`` and the keys of its constant lines.
+    """The template of each host's layouts: ``_host``, ``_frames`` and the keys of the constant lines.
 
-    A line is constant when more than half of the host's pages, and at least
-    ``LEAST_PAGES``, have it at the same path.  Pages with the same lines count
-    once, so copies of a page don't make its text a template.
+    A line is constant when more than half of the pages of the layout or of the
+    host, and at least ``LEAST_PAGES``, have it at the same path.  Pages with
+    the same lines count once, so copies of a page don't make its text a
+    template.
     """
-    pages = read.where("_host != ''").select("_host", F.array_distinct("_keys").alias("_keys")).distinct()
-    counts = pages.select("_host", F.explode("_keys").alias("_key")).groupBy("_host", "_key").agg(F.count("*").alias("_n"))
-    totals = pages.groupBy("_host").agg(F.count("*").alias("_pages"))
-    return (counts.where(F.col("_n") >= LEAST_PAGES).join(totals, "_host").where("2 * _n > _pages")
-            .groupBy("_host").agg(F.collect_list("_key").alias("_template")))
+    pages = read.where("_host != ''").select("_host", "_frames", F.array_distinct("_keys").alias("_keys")).distinct()
+    counts = (pages.select("_host", "_frames", F.explode("_keys").alias("_key"))
+              .groupBy("_host", "_key", "_frames").agg(F.count("*").alias("_n"))
+              .groupBy("_host", "_key").agg(F.sum("_n").alias("_all"), F.collect_list(F.struct("_frames", "_n")).alias("_each"))
+              .where(F.col("_all") >= LEAST_PAGES).select("_host", "_key", "_all", F.inline("_each")))
+    totals = (pages.groupBy("_host", "_frames").agg(F.count("*").alias("_pages"))
+              .withColumn("_host_pages", F.sum("_pages").over(Window.partitionBy("_host"))))
+    in_layout = (F.col("_n") >= LEAST_PAGES) & (2 * F.col("_n") > F.col("_pages"))
+    return (counts.join(totals, ["_host", "_frames"]).where(in_layout | (2 * F.col("_all") > F.col("_host_pages")))
+            .groupBy("_host", "_frames").agg(F.collect_list("_key").alias("_template")))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text, and its ``n_chars``.
 
-    Every page is read once, and every page of a host counts for its template.
+    Every page is read once, and every page of a host counts for its templates.
     Pages without a host keep all their lines.  Null or empty pages have an
     empty text.  Columns ``text`` and ``n_chars`` are replaced.
     """
     pages = pages.drop(*{"text", "n_chars"} - {html})
     keep = [c for c in pages.columns if c != html]
     keys = F.zip_with("_paths", "_lines", lambda path, line: F.xxhash64(path, line))
-    read = stored(read_lines(pages, url, html), "page-lines", compression="zstd").withColumn("_keys", keys)
-    # Stored, the templates have a known size: small ones go to every task, large ones are joined by host.
+    read = stored(read_lines(pages, url, html), "page-lines", compression="zstd")
+    read = read.withColumn("_keys", keys).withColumn("_frames", F.xxhash64("_layout"))
+    # Stored, the templates have a known size: small ones go to every task, large ones are joined by layout.
     known = stored(templates(read), "page-templates")
     slots = F.filter("_lines", lambda _, i: ~F.array_contains("_template", F.get("_keys", i)))
     text = F.array_join(F.when(F.col("_template").isNull(), F.col("_lines")).otherwise(slots), "\n")
-    return (read.join(known, "_host", "left").select(*keep, text.alias("text"))
+    return (read.join(known, ["_host", "_frames"], "left").select(*keep, text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
