@@ -7,7 +7,9 @@ A text belongs to the language whose dictionary compresses it best.
 from __future__ import annotations
 
 import re
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +36,18 @@ def _coder(content: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False)
 
 
+def _triples(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte triples of a text set between spaces, and how often each occurs."""
+    own = np.frombuffer(b" " + plain + b" ", np.uint8).astype(np.int32)
+    return np.unique(own[:-2] << 16 | own[1:-1] << 8 | own[2:], return_counts=True)
+
+
+def _familiarity(triples: np.ndarray, known: np.ndarray, counts: np.ndarray) -> float:
+    """How common the triples are in a dictionary; 0 when it has none of them."""
+    at = np.minimum(np.searchsorted(known, triples), len(known) - 1)
+    return float(np.log1p(np.where(known[at] == triples, counts[at], 0) * 1e6 / counts.sum()).sum())
+
+
 def learn_dictionaries(docs: DataFrame, usable: Column | None = None, text: str = "text", lang: str = "lang",
                        key: str = "doc_id", texts_per_language: int = 60, max_chars: int = 20_000,
                        max_languages: int = 500) -> dict[str, bytes]:
@@ -63,8 +77,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     that long texts keep leaning on the dictionary rather than on themselves.
     ``score`` is the share of bytes saved against the second-best language.
     ``lang_pred`` is ``und`` (score 0) for null texts and texts without a
-    letter, and where the score is below ``min_margin``.  Equal sizes go to the
-    dictionary that comes first.  Columns of those two names are replaced.
+    letter, and where the score is below ``min_margin``.  Among equal sizes, as
+    very short texts have them, the dictionary in which the text's byte triples
+    are most common wins, by half a byte.  If that is equal too, the one that
+    comes first is named with score 0.  Columns of those two names are replaced.
     """
     docs = docs.drop("lang_pred", "score")
     languages = list(dictionaries)
@@ -74,6 +90,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     def run(batches):
         usual, thorough = ([_coder(dictionaries[language], level) for language in languages] for level in (6, 12))
 
+        @cache
+        def triples_of(i: int) -> tuple[np.ndarray, np.ndarray]:
+            return _triples(dictionaries[languages[i]])
+
         def judge(value: str | None) -> tuple[str, float]:
             if not languages or value is None or not _HAS_LETTER.search(value):
                 return UNDETERMINED, 0.0
@@ -84,6 +104,12 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
             best = min(range(len(sizes)), key=sizes.__getitem__)
             second = min((s for i, s in enumerate(sizes) if i != best), default=len(plain) + sizes[best])
             margin = 1.0 - sizes[best] / second
+            if sizes[best] == second:
+                own = _triples(plain)[0]
+                common = {i: _familiarity(own, *triples_of(i)) for i, s in enumerate(sizes) if s == second}
+                best = max(common, key=common.__getitem__)
+                if sum(c == common[best] for c in common.values()) == 1:
+                    margin = 0.5 / second
             return (languages[best], margin) if margin >= min_margin else (UNDETERMINED, 0.0)
 
         for batch in batches:
