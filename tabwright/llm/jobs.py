@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that fixes the pseudonyms: ``spark.tabwright.pseudonymKey``."""
-    return spark.conf.get("spark.tabwright.pseudonymKey", "tabwright")
+    """The secret that fixes the pseudonyms: ``spark.tabwright.pseudonymKey``.
+
+    A session without one draws a random key, so nobody can undo its
+    pseudonyms; set a key to get the same ones in every session.
+    """
+    if not spark.conf.get("spark.tabwright.pseudonymKey", ""):
+        spark.conf.set("spark.tabwright.pseudonymKey", secrets.token_hex(32))
+    return spark.conf.get("spark.tabwright.pseudonymKey")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 TURNS = 3  # each turn changes both halves
 
 # What each kind of value looks like, as Java regular expressions.
-EMAIL = r"(?<![\w.%+\-\p{L}])[\w.%+\-\p{L}]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)+"
+EMAIL = r"(?<![\w.%+\-\p{L}])[\w.%+\-\p{L}]++@[A-Za-z0-9\-]++(?:\.[A-Za-z0-9\-]++)++"
 PHONE = r"\+\d{1,3}[ .\-]?\(?\d{1,4}\)?(?:[ .\-]?\d{2,4}){2,4}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d\-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!-?\d)"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-CARD = r"(?<![\d+])(?:\d{13,19}|\d{4}([ \-])\d{4}\1\d{4}\1\d{4}|\d{4}([ \-])\d{6}\2\d{5})(?!\d)"
+CARD = r"(?<![\d+\p{L}])(?:\d{13,19}|\d{4}([ \-])\d{4}\1\d{4}\1\d{4}|\d{4}([ \-])\d{6}\2\d{5})(?!\d)"
 ANY = "|".join([EMAIL, PHONE, ADDRESS, DATE, SECRET, CARD])
 # A quick look for texts that may hold any of them.
 HINT = r"@|\+\d|\d[\d. \-]{6}|[0-9A-Fa-f]{32}"
@@ -67,7 +67,7 @@ def _moved(half: Column, other: Column, key: str, turn: str, alphabets: list[str
         out = F
         for a in alphabets:
             at = F.call_function("locate", c, F.lit(a))
-            out = out.when(at > 0, F.substr(F.lit(a), (F.pmod(at - 1 + _noise(key, F.lit(turn), i, other),
+            out = out.when((at > 0) & (c != ""), F.substr(F.lit(a), (F.pmod(at - 1 + _noise(key, F.lit(turn), i, other),
                                                               F.lit(len(a))) + 1).cast("int"), F.lit(1)))
         return out.otherwise(c)
 
