@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm import byte_bpe, fingerprints, jaccard_join, language_id, packing, ppm, pseudonyms
-from tabwright.llm import quality_classifier, quality_rules, wrappers
+from tabwright.llm import quality_classifier, quality_rules, token_files, wrappers
+from tabwright.llm.scratch import new_folder, passing_table
 from tabwright.tables import read_table
 
 WINDOW = 4096
@@ -116,3 +117,16 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.text_statistics(docs, keep=["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality_rules.verdict(rules)).alias("kept"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the token files, and their digest,
+    all read back from the files."""
+    tokenizer = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # A window longer than any text leaves every text in one piece.
+    pieces = packing.token_pieces(docs, tokenizer, 2**31 - 1, END_TOKEN, with_ids=True)
+    path = new_folder(spark, "token-files")
+    with passing_table(pieces.select("doc_id", "ids"), "ids") as ids:
+        token_files.write_token_files(ids, path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabwright.session import shared_dir
@@ -19,11 +21,35 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     executor nor a second use repeats the work.  Each call has a folder of
     its own; the folders can be emptied when no job runs.
     """
-    path = f"{shared_dir(df.sparkSession)}/tabwright-llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_dir(spark)}/tabwright-llm/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Write ``df`` to the shared folder for the length of a ``with`` block.
+
+    Its shuffle files go once it is written, and the table when the block ends,
+    so a chain of large steps needs room for two of them at a time.
+    """
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = new_folder(spark, name), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def pack(values: np.ndarray | bytes) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(values if isinstance(values, bytes) else values.tobytes())
 
