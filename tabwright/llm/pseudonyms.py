@@ -49,15 +49,17 @@ def _noise(key: str, *parts: Column) -> Column:
 
 def permuted_number(value: Column, high: int, low: int, key: str) -> Column:
     """A keyed permutation of the whole numbers from 0 to high * low - 1."""
-    h, x = F.floor(value / low).cast("bigint"), F.pmod(value.cast("bigint"), F.lit(low).cast("bigint"))
+    pair = F.struct(F.floor(value / low).cast("bigint").alias("h"), F.pmod(value.cast("bigint"), F.lit(low).cast("bigint")).alias("x"))
+
+    def turned(pair: Column, turn: int) -> Column:
+        pair = _named(pair, lambda p: F.struct(
+            F.pmod(p["h"] + _noise(key, F.lit(f"h{turn}"), p["x"]), F.lit(high)).alias("h"), p["x"].alias("x")))
+        return _named(pair, lambda p: F.struct(
+            p["h"].alias("h"), F.pmod(p["x"] + _noise(key, F.lit(f"x{turn}"), p["h"]), F.lit(low)).alias("x")))
+
     for turn in range(TURNS):
-        pair = F.struct(h.alias("h"), x.alias("x"))
-        pair = _named(pair, lambda p, t=turn: F.struct(
-            F.pmod(p["h"] + _noise(key, F.lit(f"h{t}"), p["x"]), F.lit(high)).alias("h"), p["x"].alias("x")))
-        pair = _named(pair, lambda p, t=turn: F.struct(
-            p["h"].alias("h"), F.pmod(p["x"] + _noise(key, F.lit(f"x{t}"), p["h"]), F.lit(low)).alias("x")))
-        h, x = pair["h"], pair["x"]
-    return _named(F.struct(h.alias("h"), x.alias("x")), lambda p: p["h"] * low + p["x"])
+        pair = turned(pair, turn)
+    return _named(pair, lambda p: p["h"] * low + p["x"])
 
 
 def _moved(half: Column, other: Column, key: str, turn: str, alphabets: list[str]) -> Column:
@@ -81,11 +83,15 @@ def permuted_text(value: Column, alphabets: list[str], key: str) -> Column:
     """
     middle = F.floor(F.length(value) / 2).cast("int")
     pair = F.struct(F.left(value, middle).alias("a"), F.substr(value, middle + 1).alias("b"))
+
+    def turned(pair: Column, turn: int) -> Column:
+        pair = _named(pair, lambda p: F.struct(
+            _moved(p["a"], p["b"], key, f"a{turn}", alphabets).alias("a"), p["b"].alias("b")))
+        return _named(pair, lambda p: F.struct(
+            p["a"].alias("a"), _moved(p["b"], p["a"], key, f"b{turn}", alphabets).alias("b")))
+
     for turn in range(TURNS):
-        pair = _named(pair, lambda p, t=turn: F.struct(
-            _moved(p["a"], p["b"], key, f"a{t}", alphabets).alias("a"), p["b"].alias("b")))
-        pair = _named(pair, lambda p, t=turn: F.struct(
-            p["a"].alias("a"), _moved(p["b"], p["a"], key, f"b{t}", alphabets).alias("b")))
+        pair = turned(pair, turn)
     return _named(pair, lambda p: F.concat(p["a"], p["b"]))
 
 
