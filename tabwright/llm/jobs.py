@@ -124,9 +124,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     all read back from the files."""
     tokenizer = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    # A window longer than any text leaves every text in one piece.
-    pieces = packing.token_pieces(docs, tokenizer, 2**31 - 1, END_TOKEN, with_ids=True)
     path = new_folder(spark, "token-files")
-    with passing_table(pieces.select("doc_id", "ids"), "ids") as ids:
+    with passing_table(token_files.token_ids(docs, tokenizer, END_TOKEN), "ids") as ids:
         token_files.write_token_files(ids, path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
@@ -16,27 +17,16 @@ from pyspark.sql import functions as F
 from tabwright.llm.distinct_words import WHITE_SPACE, by_distinct_word
 from tabwright.llm.scratch import stored, widened
 
-_WORD = re.compile(f"[^{WHITE_SPACE}]+")
+WORD = re.compile(f"[^{WHITE_SPACE}]+")
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def _stem(word: str) -> str:
+def stem(word: str) -> str:
     return word.rstrip(_SIGNS).lower()
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text: str = "text",
-                 with_ids: bool = False) -> DataFrame:
-    """Cut every text's token ids into pieces of at most ``window`` tokens.
-
-    ``tokenizer`` is the JSON of a tokenizer that drops white space and never
-    joins words.  ``end_id`` ends each text, so null and empty texts are that
-    one token.  All pieces of a text but the last are full windows.  Columns:
-    those of ``docs`` but the text, then start, length, doc_tokens, ids_crc32
-    (of the ids as little-endian 32-bit numbers) and, if asked for, ids.
-    """
-    made = {"start": "bigint", "length": "bigint", "doc_tokens": "bigint", "ids_crc32": "bigint"}
-    made |= {"ids": "array<int>"} if with_ids else {}
-    docs = docs.drop(*made)
+def word_encoder(tokenizer: str) -> Callable[[], Callable[[list[str]], list[list[int]]]]:
+    """Opens the tokenizer, given as JSON, and encodes words with it."""
 
     def make_encoder():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
@@ -48,21 +38,38 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text
             stems: dict[str, list[int]] = {}
             cut = []
             for word in words:
-                stem = word.rstrip(_SIGNS)
-                if not stem.isalpha():
-                    stem = word
-                pair = (stem.lower() if stem.isascii() else stem, word[len(stem):])
+                start = word.rstrip(_SIGNS)
+                if not start.isalpha():
+                    start = word
+                pair = (start.lower() if start.isascii() else start, word[len(start):])
                 cut.append(pair)
                 stems.update(dict.fromkeys(pair))
             stems.pop("", None)
             for some in batched(list(stems), 2000):
-                for stem, found in zip(some, coder.encode_batch_fast(list(some), add_special_tokens=False), strict=True):
-                    stems[stem] = found.ids
+                for own, found in zip(some, coder.encode_batch_fast(list(some), add_special_tokens=False), strict=True):
+                    stems[own] = found.ids
             stems[""] = []
             return [stems[a] + stems[b] for a, b in cut]
 
         return encode
 
+    return make_encoder
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text: str = "text",
+                 with_ids: bool = False) -> DataFrame:
+    """Cut every text's token ids into pieces of at most ``window`` tokens.
+
+    ``tokenizer`` is the JSON of a tokenizer that drops white space and never
+    joins words.  ``end_id`` ends each text, so null and empty texts are that
+    one token.  All pieces of a text but the last are full windows.  Columns:
+    those of ``docs`` but the text, then start, length, doc_tokens, ids_crc32
+    (of the ids as little-endian 32-bit numbers) and, if asked for, ids.
+    """
+    made = {"start": "bigint", "length": "bigint", "doc_tokens": "bigint", "ids_crc32": "bigint"}
+    made |= {"ids": "array<int>"} if with_ids else {}
+    docs = docs.drop(*made)
+
     def finish(others: pa.Table, texts) -> pa.Table:
         row, columns = [], {name: [] for name in made}
         for i, found in enumerate(texts):
@@ -77,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, text
             out = out.append_column(name, pa.array(columns[name], pa.list_(pa.int32()) if name == "ids" else pa.int64()))
         return out
 
-    return by_distinct_word(docs, text, _WORD.findall, _stem, make_encoder, finish, widened(docs.drop(text), **made),
+    return by_distinct_word(docs, text, WORD.findall, stem, word_encoder(tokenizer), finish, widened(docs.drop(text), **made),
                             block_bytes=4 << 20)
 
 

@@ -27,7 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.llm.scratch import passing_table
+from tabwright.llm import packing
+from tabwright.llm.distinct_words import by_distinct_word
+from tabwright.llm.scratch import passing_table, widened
 
 CHECKPOINT = 128
 BLOCK_IDS = 1 << 20
@@ -143,39 +145,87 @@ def _run_sizes(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(np.repeat(sizes, runs) - number * CHECKPOINT, CHECKPOINT)
 
 
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of consecutive stretches of ``data``."""
+    edges = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(edges), pa.py_buffer(data.tobytes())]).cast(pa.binary())
+
+
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text") -> DataFrame:
+    """``ids`` in place of each text: its token ids and ``end_id``, as little-endian
+    unsigned 32-bit numbers.
+
+    ``tokenizer`` is the JSON of a tokenizer that drops white space and never joins
+    words.  Null texts count as empty.
+    """
+
+    def finish(others: pa.Table, texts) -> pa.Table:
+        end = np.array([end_id], "<u4").tobytes()
+        return others.append_column("ids", pa.array([ids.astype("<u4").tobytes() + end for ids in texts], pa.binary()))
+
+    docs = docs.drop("ids") if text != "ids" else docs
+    return by_distinct_word(docs, text, packing.WORD.findall, packing.stem, packing.word_encoder(tokenizer), finish,
+                            widened(docs.drop(text), ids="binary"))
+
+
+def _id_runs(column: pa.Array):
+    """Runs of whole texts of a batch: (first row, end row, ids, where each text ends)."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1] // 4
+    ids = np.frombuffer(column.buffers()[2], "<u4") if ends[-1] else np.zeros(0, "<u4")
+    lo = 0
+    while lo < len(column):
+        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] + BLOCK_IDS, "right")) - 1)
+        yield lo, hi, ids[ends[lo]:ends[hi]], ends[lo + 1:hi + 1] - ends[lo]
+        lo = hi
+
+
+def _id_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, how often each occurs): counted within tasks, then summed by Spark."""
+
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for _, _, ids, _ in _id_runs(batch.column(0)):
+                found = np.bincount(ids, minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
+
+    counts = texts.select("ids").mapInArrow(count, "id bigint, count bigint").groupBy("id").agg(F.sum("count").alias("count"))
+    found = counts.orderBy("id").toPandas()
+    return found["id"].to_numpy(np.int64), found["count"].to_numpy(np.int64)
+
+
 def write_token_files(texts: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> None:
-    """Write the id lists of ``texts`` in ascending order of ``key``.
+    """Write the ids of ``texts``, as :func:`token_ids` gives them, in ascending order of ``key``.
 
     Code lengths come from the counts of all ids; they and the parts' starts are
     all that passes through the driver, as many numbers as there are different
-    ids and parts.  Null lists count as empty, null keys come first, rows with
-    equal keys follow one another in a fixed order.  ``texts`` is read twice and
-    should be a stored table.
+    ids and parts.  Null ids count as none, null keys come first, rows with equal
+    keys follow one another in a fixed order.  ``texts`` is read twice and should
+    be a stored table.
     """
     spark = texts.sparkSession
-    texts = texts.select(F.col(key).alias("key"), F.coalesce(ids, F.array().cast("array<int>")).alias("ids"))
-    counts = texts.select(F.explode("ids").alias("id")).groupBy("id").count().orderBy("id").toPandas()
-    lengths = code_lengths(counts["count"].to_numpy(), max(16, (len(counts) - 1).bit_length()))
-    pairs = list(zip(counts["id"].tolist(), lengths.tolist(), strict=True))
+    texts = texts.select(F.col(key).alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids"))
+    seen, counts = _id_counts(texts)
+    pairs = list(zip(seen.tolist(), code_lengths(counts, max(16, (len(counts) - 1).bit_length())).tolist(), strict=True))
     spark.createDataFrame(pairs, "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
     book = Codebook.of(pairs)
 
     def encode(batches):
         codes, sizes = book.encoder()
         for batch in batches:
-            column = batch.column(1)
-            ends = np.cumsum(column.value_lengths().to_numpy())
-            flat = column.flatten().to_numpy()
-            data, byte_ends, at = encode_texts(flat, ends, codes, sizes)
-            starts = ends - np.diff(ends, prepend=0)
-            kept = np.flatnonzero((np.arange(len(flat)) - np.repeat(starts, ends - starts)) % CHECKPOINT == 0)
-            marks = np.searchsorted(kept, np.concatenate([[0], ends]))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(ends - starts),
-                pa.ListArray.from_arrays(pa.array(marks, pa.int32()), pa.array(at[kept])),
-                pa.Array.from_buffers(pa.large_binary(), len(ends), [
-                    None, pa.py_buffer(np.concatenate([[0], byte_ends]).astype(np.int64)), pa.py_buffer(data.tobytes())]
-                ).cast(pa.binary())], ["key", "size", "checkpoints", "data"])
+            for lo, hi, ids, ends in _id_runs(batch.column(1)):
+                data, byte_ends, at = encode_texts(ids, ends, codes, sizes)
+                texts = np.diff(ends, prepend=0)
+                kept = np.flatnonzero((np.arange(len(ids)) - np.repeat(ends - texts, texts)) % CHECKPOINT == 0)
+                marks = np.searchsorted(kept, np.concatenate([[0], ends]))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(lo, hi - lo), pa.array(texts),
+                    pa.ListArray.from_arrays(pa.array(marks, pa.int32()), pa.array(at[kept])),
+                    _binary(data, byte_ends)], ["key", "size", "checkpoints", "data"])
 
     kind = texts.schema["key"].dataType.simpleString()
 
@@ -237,9 +287,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays([
                     keys.values, pa.array(ends - sizes + before.as_py()), pa.array(sizes),
-                    pa.Array.from_buffers(pa.large_binary(), len(ends), [
-                        None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)), pa.py_buffer(found.astype("<u4").tobytes())]
-                    ).cast(pa.binary())], ["key", "start", "n_tokens", "ids"])
+                    _binary(found.astype("<u4"), ends * 4)], ["key", "start", "n_tokens", "ids"])
 
     parts = F.broadcast(spark.read.parquet(f"{path}/parts"))  # one row per part
     placed = blocks.join(parts, "part").select((F.col("start") + F.col("before")).alias("before"), "keys", "sizes", "checkpoints", "data")
