@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import byte_bpe, fingerprints, jaccard_join, language_id, packing, ppm, pseudonyms
 from tabwright.llm import quality_classifier, quality_rules, token_files, wrappers
-from tabwright.llm.scratch import new_folder, passing_table
+from tabwright.llm.scratch import new_folder
 from tabwright.tables import read_table
 
 WINDOW = 4096
@@ -125,6 +125,5 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     path = new_folder(spark, "token-files")
-    with passing_table(token_files.token_ids(docs, tokenizer, END_TOKEN), "ids") as ids:
-        token_files.write_token_files(ids, path)
+    token_files.write_token_files(token_files.token_ids(docs, tokenizer, END_TOKEN), path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

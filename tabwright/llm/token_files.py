@@ -19,6 +19,7 @@ the next bits of every run up in one table.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -204,15 +205,10 @@ def write_token_files(texts: DataFrame, path: str, key: str = "doc_id", ids: str
     Code lengths come from the counts of all ids; they and the parts' starts are
     all that passes through the driver, as many numbers as there are different
     ids and parts.  Null ids count as none, null keys come first, rows with equal
-    keys follow one another in a fixed order.  ``texts`` is read twice and should
-    be a stored table.
+    keys follow one another in a fixed order.
     """
     spark = texts.sparkSession
     texts = texts.select(F.col(key).alias("key"), F.coalesce(ids, F.lit(b"")).alias("ids"))
-    seen, counts = _id_counts(texts)
-    pairs = list(zip(seen.tolist(), code_lengths(counts, max(16, (len(counts) - 1).bit_length())).tolist(), strict=True))
-    spark.createDataFrame(pairs, "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
-    book = Codebook.of(pairs)
 
     def encode(batches):
         codes, sizes = book.encoder()
@@ -257,7 +253,15 @@ def write_token_files(texts: DataFrame, path: str, key: str = "doc_id", ids: str
         if rows:
             yield block()
 
-    with passing_table(texts.mapInArrow(encode, f"key {kind}, size bigint, checkpoints array<bigint>, data binary"), "codes") as coded:
+    with ExitStack() as until_written:
+        with passing_table(texts, "ids") as stored_ids:
+            seen, counts = _id_counts(stored_ids)
+            limit = max(16, (len(counts) - 1).bit_length())
+            pairs = list(zip(seen.tolist(), code_lengths(counts, limit).tolist(), strict=True))
+            spark.createDataFrame(pairs, "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
+            book = Codebook.of(pairs)
+            coded = until_written.enter_context(passing_table(stored_ids.mapInArrow(
+                encode, f"key {kind}, size bigint, checkpoints array<bigint>, data binary"), "codes"))
         tie = F.xxhash64("data")  # splits a key that many rows share
         (coded.repartitionByRange("key", tie).sortWithinPartitions("key", tie)
          .mapInArrow(join_blocks, f"part int, before bigint, keys array<{kind}>, sizes array<bigint>, "

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.llm import jobs, token_files
-from tabwright.llm.scratch import new_folder, stored
+from tabwright.llm.scratch import new_folder
 
 
 def huffman_cost(counts):
@@ -37,8 +37,8 @@ def test_code_lengths_are_the_shortest_within_the_limit():
 
 
 def round_trip(spark, rows):
-    table = stored(spark.createDataFrame([(k, None if v is None else np.array(v, "<u4").tobytes(), "x") for k, v in rows],
-                                         "doc_id bigint, ids binary, start string"), "test-ids")
+    table = spark.createDataFrame([(k, None if v is None else np.array(v, "<u4").tobytes(), "x") for k, v in rows],
+                                  "doc_id bigint, ids binary, start string")
     path = new_folder(spark, "test-files")
     token_files.write_token_files(table, path)
     return [(r["doc_id"], r["start"], r["n_tokens"], np.frombuffer(r["ids"], "<u4").tolist())
