@@ -1,55 +1,155 @@
-"""CSV folders: files whose headers differ are read by column name.
+"""CSV deliveries: folders whose files differ in their headers, files without
+declared types, and rows that only their place in the file identifies.
 
-A plain multi-file CSV scan applies one header to every file and matches
-columns by position, which silently swaps values when files order their
-columns differently.  Here files are grouped by their header line, each
-group is one multi-path scan (parallel across its files), and the groups
-are stacked with ``unionByName``; a column a file lacks is null.
+Text is read as written: an unquoted empty field is null, ``""`` is empty text,
+and quotes are doubled inside quotes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Callable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "inferSchema": "false"}
+# The null marker is a character that no text holds, so that only empty fields are null.
+READ_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "inferSchema": "false", "nullValue": "\u0000",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "recursiveFileLookup": "true"}
 
 
-def headers_by_file(spark: SparkSession, paths: Sequence[str], sep: str) -> dict[str, tuple[str, ...]]:
-    """The column names of each file's header (Spark reads only the first
-    line of each file for this; one entry per file reaches the driver)."""
-    out = {}
-    for path in paths:
-        out[path] = tuple(spark.read.options(**READ_OPTIONS).option("sep", sep).csv(path).columns)
-    return out
+def file_headers(spark: SparkSession, paths: Sequence[str], sep: str = ",") -> DataFrame:
+    """``file`` and ``header`` (column names in order) of every file in ``paths``, files or folders.
+
+    One job for all files: each part of a file is a task of its own that reads
+    no further than its first few lines.
+    """
+
+    def first_line(batches):
+        batch = next(iter(batches), None)
+        if batch is not None and batch.column("start")[0].as_py() == 0:
+            header = next(csv.reader([batch.column("value")[0].as_py()], delimiter=sep))
+            yield pa.RecordBatch.from_pylist([{"file": batch.column("file")[0].as_py(), "header": header}],
+                                             schema=pa.schema([("file", pa.string()), ("header", pa.list_(pa.string()))]))
+
+    lines = spark.read.option("recursiveFileLookup", "true").text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    return lines.mapInArrow(first_line, "file string, header array<string>")
+
+
+def _grouped_by_header(spark: SparkSession, paths: Sequence[str], sep: str) -> list[tuple[list[str], list[str]]]:
+    """(header, its files) for each different header; only file names reach the driver."""
+    setting = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.conf.get("spark.sql.files.maxPartitionBytes"))  # no two files share a task
+    try:
+        groups = file_headers(spark, paths, sep).groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect()
+    finally:
+        spark.conf.set(setting, before)
+    return sorted((list(header), [unquote(f) for f in files]) for header, files in groups)
+
+
+def file_name(path: Column) -> Column:
+    """The last part of a path, as Spark's file metadata give it, with its own letters."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
 def read_csv_folder(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], sep: str = ",",
-                    types: dict[str, str] | None = None) -> DataFrame:
-    """Rows of every CSV file in ``paths`` with the named ``columns``,
-    matched by header name; ``source_file`` holds each row's file name.
+                    types: dict[str, str] | None = None, source: Callable[[Column], Column] = file_name) -> DataFrame:
+    """Rows of every CSV file in ``paths`` with the named ``columns``, matched by header name.
 
-    Values are read as text and cast with ``try_cast`` to ``types`` where
-    given (unreadable text becomes null).
+    A plain scan gives all files the columns of one header by position, which
+    swaps values when files order their columns differently.  Here each different
+    header has one scan over all of its files; a column that a file lacks is
+    null.  ``source_file`` is made from each row's path by ``source``.  Text that
+    can't be read as one of ``types`` becomes null.  Values may hold line
+    breaks, so one task reads a file from start to end.
     """
     types = types or {}
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for file, header in headers_by_file(spark, paths, sep).items():
-        groups.setdefault(header, []).append(file)
     parts = []
-    for files in groups.values():
-        df = spark.read.options(**READ_OPTIONS).option("sep", sep).csv(files)
-        present = set(df.columns)
-        parts.append(df.select(
-            *[(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in columns],
-            F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1).alias("source_file"),
-        ))
+    for header, files in _grouped_by_header(spark, paths, sep):
+        schema = StructType([StructField(name, StringType()) for name in header])
+        rows = spark.read.options(**READ_OPTIONS, multiLine="true", sep=sep).schema(schema).csv(files)
+        parts.append(rows.select(*((F.col(f"`{c}`") if c in header else F.lit(None).cast("string")).alias(c) for c in columns),
+                                 source(F.col("_metadata.file_path")).alias("source_file")))
     if not parts:
-        return spark.createDataFrame([], ", ".join([f"`{c}` string" for c in columns] + ["source_file string"]))
-    stacked = reduce(lambda a, b: a.unionByName(b), parts)
-    return stacked.select(
-        *[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in columns], "source_file"
-    )
+        parts = [spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "source_file"]))]
+    stacked = reduce(DataFrame.unionByName, parts)
+    return stacked.select("source_file", *(F.col(f"`{c}`").try_cast(types.get(c, "string")).alias(c) for c in columns))
+
+
+# --- types ----------------------------------------------------------------------------
+
+_INTEGER = r"^[+-]?\d++$"
+_DECIMAL = r"^[+-]?(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+|(?i:nan|inf|infinity))$"
+# Each type is a bit; a cell sets the bits of all types that can hold it.
+_TYPES = [("bigint", 1), ("double", 2), ("boolean", 4)]
+
+
+def _fitting(cell: Column) -> Column:
+    return (F.when(cell.rlike(_INTEGER), F.when(cell.try_cast("bigint").isNotNull(), 1 | 2).otherwise(2))
+            .when(cell.rlike(_DECIMAL), 2).when(F.lower(cell).isin("true", "false"), 4).otherwise(0))
+
+
+def inferred_types(table: DataFrame) -> DataFrame:
+    """The narrowest type that holds every filled cell of each text column.
+
+    Columns: column, position (from 0), inferred_type (bigint, double, boolean or
+    string) and filled, the cells that are neither null nor empty.  All cells
+    count; each column needs only two numbers per task: the types that fit
+    everything so far, and the count.
+    """
+    found = table.agg(*(f for i, name in enumerate(table.columns) for cell in [F.col(f"`{name}`")] for f in (
+        F.bit_and(F.when(cell != "", _fitting(cell))).alias(f"fit{i}"), F.count_if(cell != "").alias(f"filled{i}"))))
+
+    def named(fit: Column) -> Column:
+        out = F
+        for name, bit in _TYPES:
+            out = out.when(fit.bitwiseAND(F.lit(bit)) > 0, name)
+        return out.otherwise("string")
+
+    return found.select(F.inline(F.array(*(F.struct(
+        F.lit(name).alias("column"), F.lit(i).alias("position"), named(F.col(f"fit{i}")).alias("inferred_type"),
+        F.col(f"filled{i}").alias("filled")) for i, name in enumerate(table.columns)))))
+
+
+def typed_by_content(table: DataFrame) -> DataFrame:
+    """``table`` with every text column cast to its inferred type; empty cells of
+    other than text columns become null."""
+    kinds = {r["column"]: r["inferred_type"] for r in inferred_types(table).collect()}  # one row per column
+    return table.select(*(F.col(f"`{c}`").try_cast(kinds[c]).alias(c) for c in table.columns))
+
+
+# --- places in files --------------------------------------------------------------------
+
+
+def with_position(rows: DataFrame, position: str = "position") -> DataFrame:
+    """Number the rows of a file scan 0, 1, 2, ... in file order, files by name.
+
+    Each stretch of a file is read by one task in order, so a row's place in its
+    stretch follows from Spark's increasing ids.  The stretches' lengths, one row
+    each, give the number of rows before them.  However the files are divided for
+    reading, the numbers are the same.
+    """
+    tagged = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_id"))
+    stretches = tagged.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1))
+    starts = stretches.select("_file", "_start", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return tagged.join(F.broadcast(starts), ["_file", "_start"]).withColumn(
+        position, F.col("_id") + F.col("_shift")).drop("_file", "_start", "_id", "_shift")
+
+
+def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Row n of one file scan beside row n of another, whose column names differ.
+
+    Raises ``ValueError`` if the two don't have equally many rows.
+    """
+    sizes = left.count(), right.count()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"{sizes[0]} rows can't be matched with {sizes[1]} by position")
+    return with_position(left, "_position").join(with_position(right, "_position"), "_position").drop("_position")
