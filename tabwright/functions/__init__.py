@@ -5,6 +5,7 @@ from tabwright.functions.text import (
     file_month,
     file_year,
     flag_to_int,
+    list_items,
     parse_money,
     parse_number,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "file_month",
     "file_year",
     "flag_to_int",
+    "list_items",
     "parse_day_month_year_time",
     "parse_iso_date",
     "parse_money",

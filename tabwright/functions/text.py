@@ -38,6 +38,17 @@ def count_items(c) -> Column:
     return (F.length(col) - F.length(F.replace(col, F.lit(","), F.lit(""))) + 1).cast("long")
 
 
+def list_items(c) -> Column:
+    """Distinct items of a list in braces, such as ``{Fan,"Smart screen",Hob}``.
+
+    Commas within double quotes belong to the item; quotes around an item are
+    removed, empty items left out.  An unclosed quote runs to the end.
+    """
+    inner = F.regexp_replace(_col(c), r"^\{|\}$", "")
+    items = F.regexp_extract_all(inner, F.lit(r'(?:[^,"]++|"[^"]*+(?:"|$))++'), F.lit(0))
+    return F.array_distinct(F.filter(F.transform(items, lambda i: F.regexp_replace(i, r'^"([^"]*+)"$', "$1")), lambda i: i != ""))
+
+
 def flag_to_int(c) -> Column:
     """``t`` → 1, ``f`` → 0, anything else (or null) → null."""
     col = _col(c)

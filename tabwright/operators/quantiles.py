@@ -8,7 +8,7 @@ whole column in one task.  Here the work is spread out:
    map-side partial aggregation), so a hot group shrinks to its distinct
    values before anything is sorted;
 2. each value gets an order-preserving *range bucket* computed from the value
-   alone (sign, binary exponent and four mantissa bits), so a group is split
+   alone (sign, binary exponent and thirteen mantissa bits), so a group is split
    into many independently sorted slices without a sampling pass;
 3. per-slice totals (tiny) give each slice its starting rank, and a window
    inside each ``(keys, bucket)`` slice gives every distinct value its exact
@@ -16,9 +16,9 @@ whole column in one task.  Here the work is spread out:
 4. only the rows holding the wanted order statistics survive, and one small
    aggregate interpolates between them.
 
-Without keys, a column with few distinct values (at most
-``DRIVER_DISTINCT_LIMIT``, checked by fetching at most one row more) is
-finished on the driver from its (value, count) table instead.
+Without keys only a few order statistics are wanted, so nothing is sorted at all:
+one pass counts the values in each range bucket, the next ones count finer slices
+of the buckets that hold a wanted rank, until a slice holds one value.
 
 The definition matches numpy/pandas/DuckDB ``quantile_cont``: for ``n``
 values sorted ascending and probability ``q``, position ``q·(n-1)`` (0-based)
@@ -27,28 +27,27 @@ is read by linear interpolation between its neighbours.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SUB_BITS = 16  # mantissa slices per binary exponent
-# A keyless quantile whose distinct values number at most this many is
-# finished on the driver from the (value, count) table.
-DRIVER_DISTINCT_LIMIT = 50_000
+_SLICES = 8192  # per binary exponent, for ranking
+_COUNTED = 1024  # the same where counts go to the driver, and per slice looked into further
 
 
-def range_bucket(value: Column) -> Column:
+def range_bucket(value: Column, slices: int = _SLICES) -> Column:
     """An integer that never decreases as ``value`` grows.
 
-    Positive values map to ``exponent·16 + mantissa slice + bias``, negative
+    Positive values map to ``exponent·slices + mantissa slice + bias``, negative
     values to the mirror image below zero, and zero to 0.
     """
     a = F.abs(value)
     e = F.floor(F.log2(a))
     frac = a / F.pow(F.lit(2.0), e) - 1.0
-    sub = F.least(F.floor(frac * _SUB_BITS), F.lit(_SUB_BITS - 1))
-    mag = (e + 1100) * _SUB_BITS + sub + 1
+    sub = F.least(F.floor(frac * slices), F.lit(slices - 1))
+    mag = (e + 1100) * slices + sub + 1
     return (F.when(value > 0, mag).when(value < 0, -mag).otherwise(F.lit(0))).cast("long")
 
 
@@ -77,22 +76,9 @@ def quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[fl
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     if not keys:
-        small = _small_quantiles(df.sparkSession, counts, probs)
-        if small is not None:
-            return small
-    counts = counts.withColumn("_b", range_bucket(F.col("_v")))
-
-    slices = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    slices = slices.withColumn(
-        "_boff",
-        F.coalesce(F.sum("_bt").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).withColumn("_n", F.sum("_bt").over(by_group))
-
-    ranked = _rank_slices(counts, slices, keys)
-
+        return _selected(vals, probs)
+    ranked = ranked_values(df, keys, value)
     pos = F.col("_q") * (F.col("_n") - 1)
     lo = F.floor(pos)
     hi = F.ceil(pos)
@@ -128,9 +114,10 @@ def _rank_slices(counts: DataFrame, slices: DataFrame, keys: list[str]) -> DataF
     )
 
 
-def _ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Distinct values per group with counts, group size ``_n`` and rank
-    range, computed in range slices (see the module notes)."""
+def ranked_values(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Distinct values ``_v`` per group with their count ``_c``, the group's size
+    ``_n`` and the rank range ``_start`` to ``_end``, computed in range slices
+    (see the module notes)."""
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
@@ -145,35 +132,55 @@ def _ranked(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return _rank_slices(counts, slices, keys)
 
 
-def _small_quantiles(spark, counts: DataFrame, probs: list[float]) -> DataFrame | None:
-    """Keyless quantiles from at most DRIVER_DISTINCT_LIMIT distinct values.
+def _selected(vals: DataFrame, probs: list[float]) -> DataFrame:
+    """Keyless quantiles of ``_v``: counts of slices lead to each wanted rank.
 
-    Fetches at most limit + 1 rows of the (value, count) table; when more
-    exist, returns None and the distributed path is taken.
+    A pass returns count, least and greatest value per slice, so the driver sees
+    numbers of slices, never the values; most columns take one to three passes.
     """
-    import numpy as np
 
-    rows = counts.limit(DRIVER_DISTINCT_LIMIT + 1).collect()
-    if len(rows) > DRIVER_DISTINCT_LIMIT:
-        return None
-    schema = "q double, value double, n bigint"
-    if not rows:
-        return spark.createDataFrame([], schema)
-    pairs = sorted((float(r["_v"]), int(r["_c"])) for r in rows)
-    values = np.array([v for v, _ in pairs])
-    ends = np.cumsum([c for _, c in pairs])
-    n = int(ends[-1])
-
-    def at(i: int) -> float:
-        return float(values[np.searchsorted(ends, i, side="right")])
+    def counted(rows: DataFrame, *slice_of: Column) -> dict[int, list]:
+        found = rows.groupBy(*(c.alias(f"_s{i}") for i, c in enumerate(slice_of))).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+        out: dict[int, list] = {}
+        for row in sorted(found, key=lambda r: r["lo"]):
+            out.setdefault(row[0] if len(slice_of) > 1 else 0, []).append((row["n"], row["lo"], row["hi"]))
+        return out
 
+    schema = "q double, value double, n bigint"
+    slices = counted(vals, range_bucket(F.col("_v"), _COUNTED))
+    if not slices:
+        return vals.sparkSession.createDataFrame([], schema)
+    n = sum(row[0] for row in slices[0])
+    ranks = sorted({f(q * (n - 1)) for q in probs for f in (math.floor, math.ceil)})
+    at: dict[int, float] = {}
+    wanted = {0: [(rank, rank) for rank in ranks]}  # slice looked into: (rank overall, rank inside it)
+    while wanted:
+        further: dict[tuple[float, float], list[tuple[int, int]]] = {}
+        for number, inside in wanted.items():
+            for rank, left in inside:
+                for size, lo, hi in slices[number]:
+                    if left < size:
+                        break
+                    left -= size
+                if lo == hi:
+                    at[rank] = lo
+                else:
+                    further.setdefault((lo, hi), []).append((rank, left))
+        wanted = dict(enumerate(further.values()))
+        if wanted:
+            v, which, finer = F.col("_v"), F, F
+            for number, (lo, hi) in enumerate(further):
+                inside_it = v.between(lo, hi)
+                which = which.when(inside_it, number)
+                # Halved first, so that the widest spans of doubles stay finite.
+                finer = finer.when(inside_it, F.floor((v / 2 - lo / 2) / (hi / 2 - lo / 2) * _COUNTED))
+            slices = counted(vals.where(which.isNotNull()), which, finer)
     out = []
     for q in probs:
-        pos = q * (n - 1)
-        lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-        vlo, vhi = at(lo), at(hi)
-        out.append((q, vlo + (pos - lo) * (vhi - vlo), n))
-    return spark.createDataFrame(out, schema)
+        lo, hi = at[math.floor(q * (n - 1))], at[math.ceil(q * (n - 1))]
+        out.append((q, lo + (q * (n - 1) - math.floor(q * (n - 1))) * (hi - lo), n))
+    return vals.sparkSession.createDataFrame(out, schema)
 
 
 def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
@@ -190,7 +197,7 @@ def quantile_columns(df: DataFrame, keys: Sequence[str], value: str, probs: dict
         row = [got.get(float(p)) for p in probs.values()]
         schema = ", ".join(f"`{name}` double" for name in probs)
         return df.sparkSession.createDataFrame([tuple(row)] if long else [], schema)
-    ranked = _ranked(df, keys, value)
+    ranked = ranked_values(df, keys, value)
     pos = {name: float(p) * (F.col("_n") - 1) for name, p in probs.items()}
     inside = F.lit(False)
     aggs = []

@@ -4,91 +4,30 @@ advertising sales models."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.evaluate import regression_metrics
+from tabwright.operators.gini_tree import grow_gini_tree, tree_class
 from tabwright.operators.learners import forest_regressor, vector_of
 from tabwright.operators.linear import fit_least_squares
 from tabwright.operators.ordered import held_out, occurrences
-from tabwright.session import job_path, write_table
+from tabwright.session import job_path, materialize, write_table
 from tabwright.tables import read_table
 
 MUSIC_FEATURES = ["age", "gender"]
 
 
-def _indexer(label: str) -> StringIndexer:
-    """Text classes indexed in ascending byte order (class 0 first)."""
-    return StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
-
-
-def tree_nodes(model_path: str, classes: list[str], features: list[str], spark: SparkSession) -> DataFrame:
-    """The saved tree's node table in pre-order: parent, depth, split,
-    gini, samples, class counts, majority class and leaf flag.
-
-    Read from the model's stored node data (one row per node — the model,
-    bounded by its depth), so the report always describes the saved copy.
-    """
-    data = spark.read.parquet(f"{model_path}/data").select(
-        "id", "impurity", "impurityStats", "leftChild", "rightChild", F.col("split.featureIndex").alias("fi"),
-        F.col("split.leftCategoriesOrThreshold").alias("thr"),
-    ).collect()
-    by_id = {r["id"]: r for r in data}
-    parent = {}
-    depth = {0: 0}
-    order = []
-    stack = [0]
-    while stack:
-        i = stack.pop()
-        order.append(i)
-        r = by_id[i]
-        for c in (r["rightChild"], r["leftChild"]):
-            if c is not None and c >= 0:
-                parent[c] = i
-                depth[c] = depth[i] + 1
-                stack.append(c)
-    rows = []
-    for i in sorted(order):
-        r = by_id[i]
-        counts = [int(round(x)) for x in r["impurityStats"]][: len(classes)]
-        leaf = r["leftChild"] < 0
-        rows.append((
-            i, parent.get(i), depth[i],
-            None if leaf else features[r["fi"]],
-            None if leaf else float(r["thr"][0]),
-            float(r["impurity"]), int(sum(counts)), counts,
-            classes[int(np.argmax(counts))] if counts else None, leaf,
-        ))
-    return spark.createDataFrame(
-        rows,
-        "node_id int, parent_id int, depth int, feature string, threshold double, gini double, samples bigint, "
-        "class_counts array<bigint>, predicted_class string, is_leaf boolean",
-    )
-
-
 def music_genre_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a fully grown Gini tree of genre on age and gender, save it, load
-    it back, write every listener's predicted genre and report the loaded
-    tree node by node."""
-    job = "music_genre_tree"
-    df = read_table(spark, data_dir, "music_listeners").where(F.col("age").isNotNull())
-    indexer = _indexer("genre").fit(df)
-    data = vector_of(indexer.transform(df), MUSIC_FEATURES, "label", keep=["listener_id"])
-    tree = DecisionTreeClassifier(maxDepth=30, maxBins=1024, minInstancesPerNode=1, minInfoGain=0.0, impurity="gini", seed=1)
-    model = tree.fit(data)
-    base = job_path(spark, job, "model", data_dir)
-    model.write().overwrite().save(f"{base}/tree")
-    indexer.write().overwrite().save(f"{base}/indexer")
-    loaded = DecisionTreeClassificationModel.load(f"{base}/tree")
-    classes = StringIndexerModel.load(f"{base}/indexer").labels
-    predicted = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=classes).transform(
-        loaded.transform(data)
-    ).select("listener_id", "predicted_genre")
-    write_table(predicted, job_path(spark, job, "predictions", data_dir))
-    return tree_nodes(f"{base}/tree", list(classes), MUSIC_FEATURES, spark)
+    """Grow a full Gini tree of genre on age and gender, save it, load it back,
+    write every listener's predicted genre and report the loaded tree node by node."""
+    listeners = read_table(spark, data_dir, "music_listeners").where(F.col("age").isNotNull())
+    nodes = materialize(grow_gini_tree(listeners, MUSIC_FEATURES, "genre"), spark, "music_genre_tree", "tree", data_dir)
+    predicted = listeners.select("listener_id", tree_class(nodes).alias("predicted_genre"))
+    write_table(predicted, job_path(spark, "music_genre_tree", "predictions", data_dir))
+    return nodes
 
 
 def game_publisher_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

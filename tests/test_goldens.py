@@ -93,22 +93,12 @@ MUSIC = [
 ]
 
 
-def test_music_tree_golden(spark, tmp_path):
-    from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.feature import StringIndexer
-
-    from tabwright.operators.learners import vector_of
-    from tabwright.plans.trees import tree_nodes
-
-    rows = [(i, age, g, genre) for i, (g, genre, ages) in enumerate(MUSIC) for age in ages]
-    df = spark.createDataFrame([(i * 10 + j, a, g, s) for j, (i, a, g, s) in enumerate(rows)],
-                               "listener_id long, age long, gender long, genre string")
-    idx = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(df)
-    data = vector_of(idx.transform(df), ["age", "gender"], "label", keep=["listener_id"])
-    model = DecisionTreeClassifier(maxDepth=30, maxBins=1024, seed=1).fit(data)
-    path = str(tmp_path / "tree")
-    model.write().overwrite().save(path)
-    nodes = tree_nodes(path, idx.labels, ["age", "gender"], spark).orderBy("node_id").collect()
+def test_music_tree_golden(spark):
+    from tabwright.operators.gini_tree import grow_gini_tree, tree_class
+
+    rows = [(age, g, genre) for g, genre, ages in MUSIC for age in ages]
+    tree = grow_gini_tree(spark.createDataFrame(rows, "age long, gender long, genre string"), ["age", "gender"], "genre")
+    nodes = tree.orderBy("node_id").collect()
     assert len(nodes) == 9 and sum(n["is_leaf"] for n in nodes) == 5
     assert max(n["depth"] for n in nodes) == 3
     root = nodes[0]
@@ -116,7 +106,6 @@ def test_music_tree_golden(spark, tmp_path):
     assert root["gini"] == pytest.approx(0.778, abs=1e-3)
     assert list(root["class_counts"]) == [3, 6, 3, 3, 3]
     probe = spark.createDataFrame([(21, 1), (22, 0)], "age long, gender long")
-    pred = model.transform(vector_of(probe, ["age", "gender"]))
-    labels = [idx.labels[int(r["prediction"])] for r in pred.collect()]
+    labels = [r[0] for r in probe.select(tree_class(tree)).collect()]
     assert labels == ["HipHop", "Dance"]
     assert not math.isnan(root["gini"])

@@ -14,7 +14,7 @@ from tabwright.operators.forests import Growth, descend, fit_forests, grow_tree
 from tabwright.operators.linear import fit_least_squares
 from tabwright.operators.neighbours import knn
 from tabwright.operators.ordered import held_out, occurrences, ordinal, smallest_by_key
-from tabwright.operators.quantiles import quantiles
+from tabwright.operators.quantiles import quantiles, range_bucket
 
 
 def test_quantiles_match_numpy(spark):
@@ -154,19 +154,19 @@ def test_held_out_share_is_exact(spark):
     assert held_out(spark.range(0), ["id"], 0.5, 3, "test").count() == 0
 
 
-def test_keyless_quantiles_same_on_both_paths(spark, monkeypatch):
-    import tabwright.operators.quantiles as qmod
-
+def test_keyless_quantiles_of_crowded_and_extreme_values(spark):
     rng = np.random.default_rng(5)
-    vals = rng.integers(0, 40, 500).astype(float)
-    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
-    probs = [0.25, 0.5, 0.75, 1 - 1 / 3550]
-    small = {r["q"]: r["value"] for r in quantiles(df, [], "v", probs).collect()}
-    monkeypatch.setattr(qmod, "DRIVER_DISTINCT_LIMIT", 0)
-    big = {r["q"]: r["value"] for r in quantiles(df, [], "v", probs).collect()}
-    for q in probs:
-        assert small[q] == pytest.approx(np.quantile(vals, q))
-        assert big[q] == pytest.approx(np.quantile(vals, q))
+    probs = [0.0, 0.25, 0.5, 0.75, 1 - 1 / 3550, 1.0]
+    for vals in (rng.integers(0, 40, 500).astype(float), -43.5 + rng.random(5000) / 1000, np.array([1e308, -1e308, 0.0, 5e-324, 3.0, 3.0])):
+        df = spark.createDataFrame(pd.DataFrame({"v": np.append(vals, np.nan)}))
+        for r in quantiles(df, [], "v", probs).collect():
+            assert r["n"] == len(vals) and r["value"] == pytest.approx(np.quantile(vals, r["q"]), rel=1e-12, abs=1e-300)
+
+
+def test_rank_slices_stay_small(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/listings.parquet").select(range_bucket(F.col("longitude")).alias("slice"))
+    counts = [r["count"] for r in rows.groupBy("slice").count().collect()]
+    assert max(counts) < 0.06 * sum(counts)
 
 
 def test_zip_by_position(spark):
