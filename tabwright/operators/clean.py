@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tabwright.operators.quantiles import quantiles
 
 
+BROADCAST_LEVELS = 100_000
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """True when any of ``columns`` is null."""
     cond = F.lit(False)
@@ -113,13 +116,16 @@ def collapse_rare(df: DataFrame, column: str, limit: int, other: str) -> tuple[D
     """Relabel levels of ``column`` seen in fewer than ``limit`` rows.
 
     Returns the relabelled rows and the fitted level table
-    ``(level, rows, kept)``.  The level table has one row per distinct
-    level; it is joined back by key (Spark broadcasts it when small and
-    shuffles otherwise), never collected.
+    ``(level, rows, kept)``.  Only the levels that stay are joined back: there
+    are at most rows / limit of them, and up to ``BROADCAST_LEVELS`` they go to
+    every task, so that the rows of a common level aren't gathered in one.
     """
     levels = df.groupBy(F.col(column).alias("_level")).agg(F.count(F.lit(1)).alias("_rows"))
     levels = levels.withColumn("_kept", F.col("_rows") >= F.lit(limit))
-    joined = df.join(levels.select("_level", "_kept"), df[column].eqNullSafe(levels["_level"]), "left")
+    kept = levels.where(F.col("_kept") & F.col("_level").isNotNull()).select("_level", "_kept")
+    if kept.limit(BROADCAST_LEVELS + 1).count() <= BROADCAST_LEVELS:
+        kept = F.broadcast(kept)
+    joined = df.join(kept, df[column] == kept["_level"], "left")
     out = joined.withColumn(
         column, F.when(F.col("_kept") | F.col(column).isNull(), F.col(column)).otherwise(F.lit(other))
     ).drop("_level", "_kept")

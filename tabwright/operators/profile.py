@@ -114,7 +114,9 @@ def distinct_counts(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
             # -0.0 equals 0.0 by value; one text form per value
             v = F.col(name).cast("double")
             return F.when(v == 0, F.lit("0")).otherwise(v.cast("string"))
-        return F.col(name).cast("string")
+        text = F.col(name).cast("string")
+        # Long text travels as its digest.
+        return F.when(F.length(text) > 64, F.sha2(text, 256)).otherwise(text)
 
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), canon(c).alias("v")) for c in cols])).alias("p")
@@ -201,6 +203,8 @@ def iqr_box(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     quart = quantile_columns(vals, keys, "_x", {"q1": 0.25, "q3": 0.75})
+    # Equal values count once from here on, so a large group shrinks before it is shuffled.
+    vals = vals.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
     fences = quart.select(
         *keys, "q1", "q3",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
@@ -212,17 +216,17 @@ def iqr_box(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         f = fences.first()
         if f is None:
             return fences.select(F.lit(0).cast("long").alias("n"), "q1", "q3", "lo", "hi").limit(0)
-        joined = vals.select("_x", *[F.lit(f[c]).alias(c) for c in ("q1", "q3", "lo", "hi")])
+        joined = vals.select("_x", "_c", *[F.lit(f[c]).alias(c) for c in ("q1", "q3", "lo", "hi")])
     inside = (F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi"))
     return joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("_c").alias("n"),
         F.first("q1").alias("q1"),
         F.first("q3").alias("q3"),
         F.first("lo").alias("lo"),
         F.first("hi").alias("hi"),
         F.min(F.when(inside, F.col("_x"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("_x"))).alias("whisker_hi"),
-        F.count_if(~inside).alias("n_outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("n_outliers"),
     )
 
 

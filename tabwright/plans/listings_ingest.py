@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions import parse_iso_date
-from tabwright.session import job_path
+from tabwright.session import job_path, path_exists
 from tabwright.tables import read_table
 
 # Columns the price work keeps from each monthly scrape, in output order.
@@ -39,39 +39,50 @@ def stack_monthly(listings: DataFrame) -> DataFrame:
     )
 
 
+def file_contents(stacked: DataFrame) -> DataFrame:
+    """``source_file`` and ``content``: its number of rows and the sum of their
+    hashes, equal for equal rows in any order."""
+    total = F.sum(F.shiftrightunsigned(F.xxhash64(*stacked.columns), 24))
+    return stacked.groupBy("source_file").agg(F.concat_ws("-", F.count("*"), F.hex(total)).alias("content"))
+
+
 def load_files_once(spark: SparkSession, stacked: DataFrame, table_path: str) -> DataFrame:
-    """Append the rows of every not-yet-loaded source file to a table
-    partitioned by ``ano``/``mes`` (one sub-folder per source file).
-
-    Exactly-once across restarts: files are written with dynamic partition
-    overwrite, so a file whose load was interrupted is rewritten whole, not
-    duplicated; its name enters the load log only after its rows are
-    committed, and logged files are skipped on the next run.  Only file
-    names (one per monthly file) reach the driver.
+    """Load every source file that is new or has changed into a table partitioned
+    by ``ano`` and ``mes``, and return the rows of each file's last content.
+
+    Rows lie in a sub-folder for their file and its content.  A load that was
+    interrupted is written again over what it left; a file's content enters the
+    load log only after its rows are committed, and a corrected file's earlier rows
+    are no longer read.  Only file names and contents, one per monthly file, reach
+    the driver.
     """
     log_path = f"{table_path}__loaded"
-    try:
-        done = {r[0] for r in spark.read.parquet(log_path).collect()}
-    except Exception:
-        done = set()
-    files = [r[0] for r in stacked.select("source_file").distinct().collect()]
-    pending = [f for f in files if f not in done]
+    log_schema = "source_file string, content string, load bigint"
+    log = spark.read.schema(log_schema).parquet(log_path).collect() if path_exists(spark, log_path) else []
+    current = {r["source_file"]: r["content"] for r in sorted(log, key=lambda r: r["load"])}
+    found = {r["source_file"]: r["content"] for r in file_contents(stacked).collect()}
+    pending = [(name, content) for name, content in found.items() if current.get(name) != content]
     if pending:
-        batch = stacked.where(F.col("source_file").isin(pending))
+        contents = F.broadcast(spark.createDataFrame(pending, "source_file string, content string"))
         # rebalance: adaptive execution sizes the write tasks per output
         # folder, splitting a large monthly file over many tasks and merging
         # small ones, so file counts follow the data size
         (
-            batch.hint("rebalance", "ano", "mes", "source_file")
+            stacked.join(contents, "source_file")
+            .hint("rebalance", "ano", "mes", "source_file", "content")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ano", "mes", "source_file")
+            .partitionBy("ano", "mes", "source_file", "content")
             .parquet(table_path)
         )
-        spark.createDataFrame([(f,) for f in pending], "source_file string").write.mode("append").parquet(log_path)
-    return spark.read.schema(STACKED_SCHEMA).option("basePath", table_path).parquet(table_path).select(
-        *STACKED_COLUMNS
-    )
+        load = max((r["load"] for r in log), default=0) + 1
+        spark.createDataFrame([(*p, load) for p in pending], log_schema).write.mode("append").parquet(log_path)
+    current |= dict(pending)
+    if not current:
+        return spark.createDataFrame([], STACKED_SCHEMA).select(*STACKED_COLUMNS)
+    latest = F.broadcast(spark.createDataFrame(list(current.items()), "source_file string, content string"))
+    rows = spark.read.schema(f"{STACKED_SCHEMA}, content string").option("basePath", table_path).parquet(table_path)
+    return rows.join(latest, ["source_file", "content"]).select(*STACKED_COLUMNS)
 
 
 def monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

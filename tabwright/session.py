@@ -80,6 +80,12 @@ def job_path(spark: SparkSession, job: str, name: str, data_dir: str) -> str:
     return f"{shared_dir(spark)}/tabwright-{__version__}/{job}/{digest}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet table; re-running a job replaces its result."""
     writer = df.write.mode("overwrite")

@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_zip_csv(spark: SparkSession, pattern: str, columns: dict[str, str], chunk_rows: int = 50_000) -> DataFrame:
-    """Rows of the first CSV member of every archive matching ``pattern``.
+def archive_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``path`` and ``content`` of every archive whose path matches ``pattern``."""
+    return spark.read.format("binaryFile").load(pattern).select("path", "content")
 
+
+def scan_zip_csv(archives: DataFrame, columns: dict[str, str], chunk_rows: int = 50_000) -> DataFrame:
+    """Rows of the first CSV member of every archive.
+
+    ``archives`` has ``path`` and ``content``, from :func:`archive_files` or a table.
     ``columns`` maps output column names to the CSV header names of the
     member (matched by name), all read as text; ``archive``, ``members``
     (the archive's member names, in stored order) and ``member`` are added.
@@ -50,8 +56,7 @@ def scan_zip_csv(spark: SparkSession, pattern: str, columns: dict[str, str], chu
                             part.insert(0, "archive", path)
                             yield part
 
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    return files.mapInPandas(read, schema)
+    return archives.select("path", "content").mapInPandas(read, schema)
 
 
 def typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
