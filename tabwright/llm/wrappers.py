@@ -242,7 +242,8 @@ def short_pages(read: DataFrame) -> DataFrame:
 def aligned(read: DataFrame) -> DataFrame:
     """Add ``_same``: which lines of each page have the text of a node of a short page
     that they are aligned with, as (place in the page, short page, place there)."""
-    joined = read.join(short_pages(read), ["_host", "_frames"], "left")
+    # Stored, the short pages have a known size, so that Spark sends small ones to every task.
+    joined = read.join(stored(short_pages(read), "short-pages", compression="zstd"), ["_host", "_frames"], "left")
     keep = [c for c in joined.columns if c != "_short"]
     kind = pa.list_(pa.struct([("line", pa.int32()), ("page", pa.int32()), ("node", pa.int32())]))
 
