@@ -99,27 +99,27 @@ class Codebook:
 def encode_texts(ids: np.ndarray, ends: np.ndarray, codes: np.ndarray, lengths: np.ndarray):
     """Bit streams of texts that end at ``ends`` in ``ids``, each from a whole byte on.
 
-    Returns the bytes, where each text's bytes end, and the bit at which each id
-    starts, counted from the start of its text.
+    Returns the bytes, where each text's bytes end, and the bit at which each id starts.
     """
     size = lengths[ids]
-    after = np.concatenate([[0], np.cumsum(size)])
-    bits = np.diff(after[np.concatenate([[0], ends])])
+    at = np.concatenate([[0], np.cumsum(size)])
+    bits = np.diff(at[np.concatenate([[0], ends])])
     byte_ends = np.cumsum(-(-bits // 8))
-    shift = 8 * (byte_ends - -(-bits // 8)) - (after[ends] - bits)
-    texts = np.diff(ends, prepend=0)
-    at = after[:-1] + np.repeat(shift, texts)
+    at = at[:-1]
+    at += np.repeat(8 * byte_ends - np.cumsum(bits) - -bits % 8, np.diff(ends, prepend=0))
     words = np.zeros((int(byte_ends[-1]) if len(ends) else 0) // 8 + 2, np.uint64)
-    word, left = at >> 6, 64 - (at & 63) - size
-    code = codes[ids]
     if len(ids):
-        over = left < 0  # the code goes on in the next word
-        inside = np.where(over, code >> np.maximum(-left, 0).astype(np.uint64), code << np.maximum(left, 0).astype(np.uint64))
+        word, code = at >> 6, codes[ids]
+        left = 64 - (at & 63) - size
+        over = np.flatnonzero(left < 0)  # codes that go on in the next word
+        rest, back = code[over], -left[over]
+        left[over] = 0
+        code <<= left.astype(np.uint64)
+        code[over] = rest >> back.astype(np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        words[word[first]] = np.bitwise_or.reduceat(inside, first)
-        words[word[over] + 1] |= code[over] << (64 + left[over]).astype(np.uint64)
-    data = words.astype(">u8").view(np.uint8)[:int(byte_ends[-1]) if len(ends) else 0]
-    return data, byte_ends, at - np.repeat(8 * (byte_ends - -(-bits // 8)), texts)
+        words[word[first]] = np.bitwise_or.reduceat(code, first)
+        words[word[over] + 1] |= rest << (64 - back).astype(np.uint64)
+    return words.astype(">u8").view(np.uint8)[:int(byte_ends[-1]) if len(ends) else 0], byte_ends, at
 
 
 def decode_runs(data: bytes, starts: np.ndarray, sizes: np.ndarray, table: tuple[np.ndarray, np.ndarray],
@@ -139,11 +139,17 @@ def decode_runs(data: bytes, starts: np.ndarray, sizes: np.ndarray, table: tuple
     return found.T[back][np.arange(len(found)) < sizes[:, None]]
 
 
-def _run_sizes(sizes: np.ndarray) -> np.ndarray:
-    """How many ids each checkpoint covers, text after text."""
+def _runs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text, number within the text) of every checkpoint, text after text."""
     runs = -(-sizes // CHECKPOINT)
-    number = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-    return np.minimum(np.repeat(sizes, runs) - number * CHECKPOINT, CHECKPOINT)
+    text = np.repeat(np.arange(len(sizes)), runs)
+    return text, np.arange(len(text)) - (np.cumsum(runs) - runs)[text]
+
+
+def _run_sizes(sizes: np.ndarray) -> np.ndarray:
+    """How many ids each checkpoint covers."""
+    text, number = _runs(sizes)
+    return np.minimum(sizes[text] - number * CHECKPOINT, CHECKPOINT)
 
 
 def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -216,11 +222,11 @@ def write_token_files(texts: DataFrame, path: str, key: str = "doc_id", ids: str
             for lo, hi, ids, ends in _id_runs(batch.column(1)):
                 data, byte_ends, at = encode_texts(ids, ends, codes, sizes)
                 texts = np.diff(ends, prepend=0)
-                kept = np.flatnonzero((np.arange(len(ids)) - np.repeat(ends - texts, texts)) % CHECKPOINT == 0)
-                marks = np.searchsorted(kept, np.concatenate([[0], ends]))
+                text, number = _runs(texts)
+                starts = at[(ends - texts)[text] + number * CHECKPOINT] - 8 * np.concatenate([[0], byte_ends])[text]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(lo, hi - lo), pa.array(texts),
-                    pa.ListArray.from_arrays(pa.array(marks, pa.int32()), pa.array(at[kept])),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(starts)),
                     _binary(data, byte_ends)], ["key", "size", "checkpoints", "data"])
 
     kind = texts.schema["key"].dataType.simpleString()
