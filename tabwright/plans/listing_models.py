@@ -14,10 +14,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.clean import seeded_uniform
 from tabwright.operators.evaluate import rank_models, regression_metrics
 from tabwright.operators.forests import Forest, Growth, fit_forests
 from tabwright.operators.linear import fit_least_squares
-from tabwright.operators.ordered import held_out, occurrences
+from tabwright.operators.ordered import held_out, occurrences, ordinal
 from tabwright.plans import listing_features
 from tabwright.plans.listing_features import CATEGORY_COLUMNS, FEATURE_COLUMNS
 from tabwright.session import job_path, materialize, write_table
@@ -38,6 +39,7 @@ ABLATIONS = [
     ("no_business_travel_no_bed_type", ["is_business_travel_ready", "bed_type"]),
 ]
 DEPLOYED_VARIANT = "no_business_travel_no_bed_type"
+PRICE_GROUPS = 5
 
 
 # --- vocabulary and encoding ---------------------------------------------------------
@@ -320,6 +322,39 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, "_rid").select("id", "source_file", "prediction_before", "prediction_after")
 
 
+def dealt_ids(rows: DataFrame, groups: int, seed: int) -> DataFrame:
+    """(id, group): the distinct ids dealt at random into groups whose sizes differ by at most one."""
+    drawn = rows.select("id").distinct().withColumn("_u", seeded_uniform(seed, "id"))
+    dealt = ordinal(drawn, [], ["_u", "id"], F.floor(F.col("_u") * 1024).cast("long"), "_place")
+    return dealt.select("id", (F.col("_place") % groups).cast("int").alias("group"))
+
+
+def mispriced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's price beside what a model expects that was trained without
+    any row of that listing.
+
+    The ids are dealt into five groups; an extra-trees model trained on four of
+    them prices the fifth.  Writes R², RMSE and MAE over all rows.  Without rows
+    in the other groups there is no expected price.
+    """
+    job = "listing_mispriced"
+    prep = listing_features.build(spark, data_dir, job)
+    encoding = fit_encoding(prep.rows, [*prep.sparse, *ABLATIONS[-1][1]])
+    groups = materialize(dealt_ids(prep.rows, PRICE_GROUPS, SPLIT_SEED), spark, job, "groups", data_dir)
+    kept = ["id", "source_file", "group", LABEL]
+    rows = materialize(encoding.encode(prep.rows.join(groups, "id"), kept), spark, job, "rows", data_dir)
+    names = encoding.internal_names()
+    parts = []
+    for group in range(PRICE_GROUPS):
+        forest = fit_forests(rows.where(F.col("group") != group), {"others": names}, LABEL, FORESTS["extra_trees"])["others"]
+        expected = F.nanvl(forest.predict_column(spark, names), F.lit(None).cast("double"))
+        parts.append(rows.where(F.col("group") == group).select(*kept, expected.alias("expected_price")))
+    priced = materialize(reduce(DataFrame.unionByName, parts), spark, job, "priced", data_dir)
+    write_table(regression_metrics(priced.where("expected_price is not null"), LABEL, "expected_price"),
+                job_path(spark, job, "metrics", data_dir))
+    return priced.withColumn("gap", F.col(LABEL) - F.col("expected_price"))
+
+
 def load_or_train_deployed(spark: SparkSession, data_dir: str) -> PriceModel:
     path = deployed_model_path(spark, data_dir)
     try:

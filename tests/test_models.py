@@ -25,6 +25,18 @@ def test_model_round_trip_is_exact(spark, small):
     assert out.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
 
 
+def test_expected_prices_come_from_other_listings(spark, small):
+    rows = listing_models.mispriced(spark, small).toPandas()
+    assert len(rows) == listing_models.listing_features.build(spark, small).rows.count()
+    groups = rows.groupby("id")["group"].agg(["min", "max"])
+    assert (groups["min"] == groups["max"]).all()
+    sizes = groups["min"].value_counts().reindex(range(5), fill_value=0)
+    assert sizes.max() - sizes.min() <= 1
+    assert ((rows["price"] - rows["expected_price"] - rows["gap"]).abs() < 1e-9).all()
+    # An expected price is a mean of prices, never one that the model was shown for the same listing alone.
+    assert rows["expected_price"].between(rows["price"].min(), rows["price"].max()).all()
+
+
 def test_random_split_share(spark, small):
     out = listing_models.random_split(spark, small).toPandas()
     n = len(out)
