@@ -7,8 +7,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.classification import LinearSVCModel
 from pyspark.sql import functions as F
 
+from tabwright.operators.learners import KernelModel, Standardizer
 from tabwright.plans import climate, heart_models, housing, listing_models, quotes, trees
 from tabwright.streaming import jobs as streams
 
@@ -62,6 +64,27 @@ def test_heart_probabilities_and_importances(spark, small):
     assert sorted(imp["rank"]) == list(range(1, 14))
 
 
+def test_heart_suite_and_its_saved_models(spark, small):
+    suite = heart_models.classifier_suite(spark, small).toPandas()
+    assert sorted(suite["model"]) == ["boosted", "forest", "kernel", "knn", "logistic", "naive_bayes"]
+    assert suite[["accuracy", "recall", "auc"]].stack().between(0, 1).all() and suite["n_test"].nunique() == 1
+    rows = heart_models.split_patients(spark, small, "heart_classifier_suite")
+    assert suite["n_test"][0] == round(0.4 * rows.count())
+
+    # The saved models alone give the predictions that were written.
+    saved = heart_models.models_path(spark, small)
+    written = spark.read.parquet(heart_models.job_path(spark, "heart_classifier_suite", "test_predictions", small))
+    scaling = {r["feature"]: r for r in spark.read.parquet(f"{saved}/scaler").collect()}
+    scaler = Standardizer(heart_models.FEATURES, {f: r["mean"] for f, r in scaling.items()}, {f: r["scale"] for f, r in scaling.items()})
+    test = scaler.apply(rows.where("split = 'test'"))
+    kernel = KernelModel.load(f"{saved}/kernel", spark, LinearSVCModel).transform(test)
+    again = {"kernel": kernel.select("row_id", F.col("prediction").cast("int")),
+             "knn": heart_models.nearest_votes(spark.read.parquet(f"{saved}/knn"), test).select("row_id", "predicted")}
+    for name, got in again.items():
+        want = {r[0]: r[1] for r in written.where(F.col("model") == name).select("row_id", "predicted").collect()}
+        assert want and {r[0]: r[1] for r in got.collect()} == want
+
+
 def test_housing_leaderboard_laws(spark, small):
     board = housing.price_leaderboard(spark, small).toPandas()
     assert sorted(board["model"]) == ["boosted", "forest", "kernel", "linear"]
@@ -103,3 +126,13 @@ def test_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
     rows.repartition(3).write.parquet(f"{tmp_path}/cpu_metrics.parquet")
     got = streams.cpu_anomaly_stream(spark, str(tmp_path))
     assert got.count() == streams.cpu_anomaly_stream(spark, small).count() > 0
+
+
+def test_hourly_traffic_in_any_order_of_arrival(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/quote_requests.parquet")
+    want = sorted(map(tuple, streams.hourly_traffic(rows).collect()))
+    # Part by part, with a stop and a restart after each: double submissions and their originals come apart.
+    for part in range(3):
+        rows.where(F.col("request_id") % 3 == 2 - part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/quote_requests.parquet")
+        got = streams.quote_traffic_stream(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == want and sum(r[1] for r in want) == rows.count()
