@@ -5,6 +5,7 @@ importance sums, ranks."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.ml.classification import LinearSVCModel
@@ -128,6 +129,17 @@ def test_stream_reads_a_folder_of_part_files(spark, small, tmp_path):
     assert got.count() == streams.cpu_anomaly_stream(spark, small).count() > 0
 
 
+def test_cpu_stream_with_a_batch_of_early_readings_only(spark, tmp_path):
+    start = datetime(2024, 1, 1)
+    at = [start + timedelta(minutes=5 * i) for i in range(3_560)]
+    rows = [(1, t, t, float(i % 7)) for i, t in enumerate(at)]
+    for part in (rows[:3_000], rows[3_000:]):
+        spark.createDataFrame(part, "host_id long, ts timestamp_ntz, ingested_at timestamp_ntz, value double").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/cpu_metrics.parquet")
+    got = streams.cpu_anomaly_stream(spark, str(tmp_path)).collect()
+    assert sorted(r["ts"] for r in got) == at[3_550:]
+
+
 def test_hourly_traffic_in_any_order_of_arrival(spark, small, tmp_path):
     rows = spark.read.parquet(f"{small}/quote_requests.parquet")
     want = sorted(map(tuple, streams.hourly_traffic(rows).collect()))
