@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.evaluate import regression_metrics
+from tabwright.operators.forests import Growth, fit_forest
 from tabwright.operators.gini_tree import grow_gini_tree, tree_class
-from tabwright.operators.learners import forest_regressor, vector_of
+from tabwright.operators.learners import TREE_DEPTH, vector_of
 from tabwright.operators.linear import fit_least_squares
 from tabwright.operators.ordered import held_out, occurrences
 from tabwright.session import job_path, materialize, write_table
@@ -70,10 +71,8 @@ def ad_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.where(F.col("_test"))
     fit = fit_least_squares(train, AD_FEATURES, "vendas")
     lin = test.select(F.lit("linear").alias("model"), F.col("vendas").alias("y"), fit.predict().alias("p"))
-    forest = forest_regressor().fit(vector_of(train, AD_FEATURES, "vendas"))
-    fp = forest.transform(vector_of(test, AD_FEATURES, "vendas")).select(
-        F.lit("forest").alias("model"), F.col("label").alias("y"), F.col("prediction").alias("p")
-    )
+    forest = fit_forest(train, AD_FEATURES, "vendas", Growth(max_depth=TREE_DEPTH))
+    fp = test.select(F.lit("forest").alias("model"), F.col("vendas").alias("y"), forest.predict_column(spark).alias("p"))
     m = regression_metrics(lin.unionByName(fp), "y", "p", ["model"]).collect()
     rows.unpersist()
     return spark.createDataFrame(
