@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tabwright.operators import profile
 from tabwright.operators.evaluate import rank_models, regression_metrics
+from tabwright.operators.forests import Growth, fit_forest
 from tabwright.operators.learners import (
+    TREE_DEPTH,
     boosted_regressor,
     fit_kernel_regressor,
-    forest_regressor,
     vector_of,
 )
 from tabwright.operators.linear import fit_least_squares
@@ -118,12 +119,11 @@ def price_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = []
     fit = fit_least_squares(train, FEATURES, LABEL)
     preds.append(test.select(F.lit("linear").alias("model"), F.col(LABEL).alias("y"), fit.predict().alias("p")))
-    vec_train = vector_of(train, FEATURES, LABEL)
-    vec_test = vector_of(test, FEATURES, LABEL)
-    for name, est in (("forest", forest_regressor()), ("boosted", boosted_regressor())):
-        model = est.fit(vec_train)
-        preds.append(model.transform(vec_test).select(F.lit(name).alias("model"), F.col("label").alias("y"),
-                                                      F.col("prediction").alias("p")))
+    forest = fit_forest(train, FEATURES, LABEL, Growth(max_depth=TREE_DEPTH))
+    preds.append(test.select(F.lit("forest").alias("model"), F.col(LABEL).alias("y"), forest.predict_column(spark).alias("p")))
+    boosted = boosted_regressor().fit(vector_of(train, FEATURES, LABEL))
+    preds.append(boosted.transform(vector_of(test, FEATURES, LABEL)).select(
+        F.lit("boosted").alias("model"), F.col("label").alias("y"), F.col("prediction").alias("p")))
     kernel = fit_kernel_regressor(train, FEATURES, LABEL)
     preds.append(kernel.transform(test).select(F.lit("kernel").alias("model"), F.col(LABEL).alias("y"),
                                                F.col("prediction").alias("p")))
