@@ -143,25 +143,27 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return window, offset
 
 
-def pack_windows(pieces: DataFrame, window: int, length: str = "length", per_task: int = 50_000) -> DataFrame:
+def pack_windows(pieces: DataFrame, window: int, length: str = "length", windows_per_group: int = 1_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset``: where each piece lies in its window.
 
-    Pieces are dealt at random to tasks of about ``per_task`` pieces, each of
-    which packs its own windows, so padding stays close to that of one packing
-    over everything.  ``pieces`` is read twice and should be a stored table.
+    Pieces are dealt at random to groups that fill about ``windows_per_group``
+    windows, each packed by itself, so padding stays close to that of one packing
+    over everything.  A group is in memory with all its columns, token ids too,
+    so it is bounded by its tokens and not by its number of pieces.  ``pieces``
+    is read twice and should be a stored table.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    tasks = pieces.count() // per_task + 1
+    groups = (pieces.agg(F.sum(length)).first()[0] or 0) // (window * windows_per_group) + 1
     at = pieces.columns.index(length)
 
     def run(group: pa.Table) -> pa.Table:
         place, offset = best_fit(group.column(at).to_numpy(), window)
-        first = group["_task"][0].as_py() << 32
-        return group.drop(["_task"]).append_column("sequence_id", pa.array(first + place)).append_column(
+        first = group["_group"][0].as_py() << 32
+        return group.drop(["_group"]).append_column("sequence_id", pa.array(first + place)).append_column(
             "offset", pa.array(offset))
 
-    dealt = pieces.withColumn("_task", F.pmod(F.xxhash64(*pieces.columns), F.lit(tasks)))
-    return dealt.groupBy("_task").applyInArrow(run, widened(pieces, sequence_id="bigint", offset="bigint"))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    return dealt.groupBy("_group").applyInArrow(run, widened(pieces, sequence_id="bigint", offset="bigint"))
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2, text: str = "text",

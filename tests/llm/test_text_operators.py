@@ -156,6 +156,13 @@ def test_best_fit_takes_the_tightest_window():
     assert window.tolist() == [0, 1, 0, 1, 2] and offset.tolist() == [0, 0, 7, 6, 0]
 
 
+def test_packing_groups_are_bounded_by_tokens(spark):
+    pieces = spark.range(3000).select("id", F.lit(4096).alias("length"))
+    packed = packing.pack_windows(pieces, 4096)
+    assert packed.select("sequence_id").distinct().count() == 3000
+    assert packed.groupBy(F.shiftright("sequence_id", 32)).count().agg(F.max("count")).first()[0] < 1300
+
+
 def test_model_scores(docs):
     learn = F.col("doc_id") % 3 != 1
     rows = ppm.score_texts(docs, learn).collect()
