@@ -33,10 +33,13 @@ from tabwright.llm.scratch import pack, stored, unpack
 
 ORDER = 5  # symbols of context: the text's kind and four bytes
 KINDS = 24
+DRAWN_AT_ONCE = 6  # first centres drawn in one pass over the histograms
+SHARE_STEPS = 65_535  # histograms are kept as whole numbers up to this
 BLOCK_BYTES = 6 << 20
 PARTS = 256
 END = 10  # a line feed ends a text; it never occurs within a word
 _U = np.uint64
+DRAW_BY = np.random.default_rng(0).integers(1, 1 << 63, 256, _U)
 _BLOCK = ("block bigint, body binary, tokens bigint, texts bigint, pairs array<struct<pair:int,n:bigint>>, "
           "asked array<struct<part:int,words:boolean,keys:binary,counts:binary>>")
 
@@ -72,35 +75,68 @@ def _kinds(stream: np.ndarray, bounds: np.ndarray, centres: np.ndarray) -> np.nd
     return (2 * _histograms(stream, bounds) @ centres.T - (centres ** 2).sum(1)).argmax(1)
 
 
-def learn_kinds(docs: DataFrame, learn: Column, key: str, text: str, sample: int = 2000, turns: int = 15) -> np.ndarray:
-    """Typical byte histograms by k-means over ``sample`` texts with the lowest key hashes."""
-    chosen = (docs.where(learn & F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-              .orderBy(F.xxhash64("_key"), "_key").limit(sample))
+def learn_kinds(docs: DataFrame, learn: Column, text: str, turns: int = 15) -> np.ndarray:
+    """Typical byte histograms, by k-means over all texts for which ``learn`` holds.
 
-    def run(batches):
+    The texts are read once; every turn goes over their stored histograms.  The
+    first centres are drawn a few at a time from the distinct histograms, the
+    likelier the farther from those drawn before.
+    """
+    def measure(batches):
         for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(1)):
-                rows = _histograms(*token_stream(data, offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array([r.tobytes() for r in rows], pa.binary())], ["_key", "row"])
+            for _, _, data, offsets in slices(batch.column(0)):
+                points = np.rint(_histograms(*token_stream(data, offsets)) * SHARE_STEPS).astype(np.uint16)
+                yield pa.RecordBatch.from_arrays([pa.array([pack(np.ascontiguousarray(points.T))], pa.binary())], ["points"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    rows = (docs.select(F.col(key).alias("_key"), text).join(F.broadcast(chosen), "_key")
-            .mapInArrow(run, f"_key {kind}, row binary").orderBy("_key", "row").limit(2 * sample).collect())
-    if not rows:
-        return np.zeros((1, 256))
-    points = np.array([np.frombuffer(row["row"]) for row in rows])
-    rng = np.random.default_rng(0)
-    centres = points[:1]
-    while len(centres) < KINDS:
-        away = ((points[:, None] - centres[None]) ** 2).sum(2).min(1)
-        if away.sum() < 1e-9:
+    histograms = stored(docs.where(learn).select(text).mapInArrow(measure, "points binary"), "histograms")
+
+    def opened(batches):
+        for batch in batches:
+            for blob in batch.column(0).to_pylist():
+                yield unpack(blob, np.uint16).reshape(256, -1).T.astype(float)
+
+    def draw(batches):
+        for points in opened(batches):
+            away = (points ** 2).sum(1) + ((centres ** 2).sum(1) - 2 * points @ centres.T).min(1)
+            # Equal histograms draw the same number, so copies count once.
+            chance = (mix(points.astype(_U) @ DRAW_BY) >> _U(11)) / 2.0 ** 53
+            with np.errstate(divide="ignore", invalid="ignore"):
+                turn = np.where(away > 1e-6 * SHARE_STEPS ** 2, -np.log1p(-chance) / away, np.inf)
+            first, at = np.unique(turn, return_index=True)
+            at = at[np.isfinite(first)][:DRAWN_AT_ONCE]
+            yield pa.RecordBatch.from_arrays([pa.array(turn[at]), pa.array([points[i].tobytes() for i in at], pa.binary())],
+                                             ["turn", "point"])
+
+    def add_up(batches):
+        sums = np.zeros((len(centres), 257))  # whole numbers: the same in any order
+        for points in opened(batches):
+            nearest = (2 * points @ centres.T - (centres ** 2).sum(1)).argmax(1)
+            sums[:, :256] += (nearest == np.arange(len(centres))[:, None]).astype(float) @ points
+            sums[:, 256] += np.bincount(nearest, minlength=len(centres))
+        centre, place = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(centre), pa.array(place), pa.array(sums[centre, place].astype(np.int64))],
+                                         ["centre", "place", "n"])
+
+    centres = np.zeros((1, 256))  # as far from every histogram, so the first draws are even
+    while len(centres) <= KINDS:
+        drawn = (histograms.mapInArrow(draw, "turn double, point binary").distinct().orderBy("turn", "point")
+                 .limit(min(DRAWN_AT_ONCE, KINDS + 1 - len(centres))).collect())
+        if not drawn:
             break
-        centres = np.vstack([centres, points[rng.choice(len(points), p=away / away.sum())]])
+        centres = np.vstack([centres, *(np.frombuffer(row["point"]) for row in drawn)])
+    if len(centres) == 1:
+        return centres
+    centres = centres[1:]
     for _ in range(turns):
-        nearest = (2 * points @ centres.T - (centres ** 2).sum(1)).argmax(1)
-        centres = np.array([points[nearest == k].mean(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-    return centres
+        sums = np.zeros((len(centres), 257))
+        for row in (histograms.mapInArrow(add_up, "centre bigint, place bigint, n bigint").groupBy("centre", "place")
+                    .agg(F.sum("n").alias("n")).collect()):  # at most 257 rows per centre
+            sums[row["centre"], row["place"]] = row["n"]
+        moved = np.where(sums[:, 256:] > 0, sums[:, :256] / np.maximum(sums[:, 256:], 1), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres / SHARE_STEPS
 
 
 def _grams(stream: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -243,7 +279,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     probability under the trie).  Null and empty texts are one end token.
     """
     kind = docs.schema[key].dataType.simpleString()
-    centres = learn_kinds(docs, learn, key, text)
+    centres = learn_kinds(docs, learn, text)
     blocks = stored(_cut_blocks(docs, key, text, learn, centres), "texts")
     sums = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("texts"), F.lit(0))).first()
     train_tokens, train_texts = int(sums[0]), int(sums[1])

@@ -163,6 +163,15 @@ def test_packing_groups_are_bounded_by_tokens(spark):
     assert packed.groupBy(F.shiftright("sequence_id", 32)).count().agg(F.max("count")).first()[0] < 1300
 
 
+def test_text_kinds_come_from_all_texts(spark):
+    rare = [(10_000 + i, chr(98 + i) * 9) for i in range(12)]
+    docs = spark.createDataFrame([(i, "aaa aaa") for i in range(3000)] + rare, "doc_id bigint, text string")
+    centres = ppm.learn_kinds(docs, F.col("doc_id") != 10_011, "text")
+    for _, text in rare[:-1]:
+        assert np.abs(centres[:, ord(text[0])] - math.sqrt(0.9)).min() < 1e-4
+    assert len(centres) == 12 and not centres[:, ord(rare[-1][1][0])].any()
+
+
 def test_model_scores(docs):
     learn = F.col("doc_id") % 3 != 1
     rows = ppm.score_texts(docs, learn).collect()
