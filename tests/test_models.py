@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.learners import KernelModel, Standardizer
 from tabwright.plans import climate, heart_models, housing, listing_models, quotes, trees
+from tabwright.session import job_path
 from tabwright.streaming import jobs as streams
 
 
@@ -148,3 +149,10 @@ def test_hourly_traffic_in_any_order_of_arrival(spark, small, tmp_path):
         rows.where(F.col("request_id") % 3 == 2 - part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/quote_requests.parquet")
         got = streams.quote_traffic_stream(spark, str(tmp_path))
     assert sorted(map(tuple, got.collect())) == want and sum(r[1] for r in want) == rows.count()
+
+
+def test_small_files_of_requests_share_a_batch(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/quote_requests.parquet").repartition(5).write.parquet(f"{tmp_path}/quote_requests.parquet")
+    streams.quote_traffic_stream(spark, str(tmp_path))
+    stored = spark.read.parquet(job_path(spark, "quote_traffic_stream", "requests", str(tmp_path)))
+    assert [r[0] for r in stored.select("batch_id").distinct().collect()] == [0]
