@@ -111,3 +111,61 @@ def tree_class(nodes: DataFrame) -> Column:
         made[i] = F.lit(node["predicted_class"]) if node["is_leaf"] else F.when(
             F.col(node["feature"]) <= node["threshold"], made[below[i][0]]).otherwise(made[below[i][1]])
     return made.get(0, F.lit(None).cast("string"))
+
+
+def slice_columns(rows: DataFrame, features: Sequence[str], slices: int) -> list[Column]:
+    """Per feature the number of its value's slice, of at most ``slices`` that hold about equally many ``rows``."""
+    shares = [i / slices for i in range(1, slices)]
+    doubles = rows.select(*(F.col(f).cast("double").alias(f) for f in features))
+    edges = doubles.approxQuantile(list(features), shares, 1 / (4 * slices))
+
+    def slice_of(value: Column, cuts: list[float]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut < value))
+
+    return [slice_of(F.col(f), sorted(set(e))).alias(f) for f, e in zip(features, edges)]
+
+
+def _sliced_splits(rows: DataFrame, features: list[str], label: str, count: str) -> DataFrame:
+    """For every node the cut between slices that lowers the Gini impurity most, if any lowers it.
+
+    The squares of the class counts on both sides are summed up from their changes
+    at each slice, so a class costs nothing where it has no rows.
+    """
+    sides = F.inline(F.array(*(F.struct(F.lit(i).alias("_feature"), F.col(f).alias("_slice")) for i, f in enumerate(features))))
+    counts = rows.where(F.col(count) > 0).select("_node", label, count, sides).groupBy("_node", "_feature", label, "_slice").agg(
+        F.sum(count).cast("double").alias("n"))
+    of_class = Window.partitionBy("_node", "_feature", label)
+    below, all_of_it = F.sum("n").over(of_class.orderBy("_slice")), F.sum("n").over(of_class)
+    changes = counts.select("_node", "_feature", "_slice", "n", (F.col("n") * (2 * below - F.col("n"))).alias("left"),
+                            (F.col("n") * (2 * (all_of_it - below) + F.col("n"))).alias("right"))
+    per_slice = changes.groupBy("_node", "_feature", "_slice").agg(*(F.sum(c).alias(c) for c in ("n", "left", "right")))
+    every = Window.partitionBy("_node", "_feature")  # at most one row per slice
+    along = every.orderBy("_slice")
+    n, size = F.sum("n").over(along), F.sum("n").over(every)
+    squares = F.sum("left").over(every)
+    cuts = per_slice.select("_node", "_feature", "_slice", n.alias("n"), size.alias("size"), (squares / size).alias("whole"),
+                            F.sum("left").over(along).alias("left"), (squares - F.sum("right").over(along)).alias("right"))
+    cuts = cuts.where("n < size").withColumn("purity", F.col("left") / F.col("n") + F.col("right") / (F.col("size") - F.col("n")))
+    best = F.max_by(F.struct("_feature", "_slice"), F.struct("purity", -F.col("_feature"), -F.col("_slice")))
+    return cuts.where(F.col("purity") > F.col("whole") * (1 + 1e-12)).groupBy("_node").agg(best.alias("at")).select("_node", "at.*")
+
+
+def leaves_by_gini(rows: DataFrame, features: Sequence[str], label: str, count: str, depth: int) -> DataFrame:
+    """Add ``_node``, the leaf of each row in a tree of ``label`` of at most ``depth`` levels of cuts.
+
+    ``features`` hold slice numbers and ``count`` how many rows a row stands for; those
+    with 0 are led to their leaf but not learned from.  A level's work grows with
+    the rows alone, however many classes there are.
+    """
+    features = list(features)
+    rows = rows.withColumn("_node", F.lit(1).cast("long")).checkpoint()
+    for _ in range(depth):
+        splits = _sliced_splits(rows, features, label, count).collect()  # the model: at most one row per node of the level
+        if not splits:
+            break
+        known = F.broadcast(rows.sparkSession.createDataFrame(splits, "_node long, _feature int, _at int"))
+        above = F.array(*features)[F.col("_feature")] > F.col("_at")
+        rows = rows.join(known, "_node", "left").withColumn(
+            "_node", F.when(F.col("_at").isNull(), F.col("_node")).otherwise(2 * F.col("_node") + above.cast("int"))).drop(
+            "_feature", "_at").checkpoint()
+    return rows

@@ -4,21 +4,21 @@ advertising sales models."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.evaluate import regression_metrics
 from tabwright.operators.forests import Growth, fit_forest
-from tabwright.operators.gini_tree import grow_gini_tree, tree_class
-from tabwright.operators.learners import TREE_DEPTH, vector_of
+from tabwright.operators.gini_tree import grow_gini_tree, leaves_by_gini, slice_columns, tree_class
+from tabwright.operators.learners import TREE_DEPTH
 from tabwright.operators.linear import fit_least_squares
 from tabwright.operators.ordered import held_out, occurrences
 from tabwright.session import job_path, materialize, write_table
 from tabwright.tables import read_table
 
 MUSIC_FEATURES = ["age", "gender"]
+PUBLISHER_DEPTH = 12
+SALES_SLICES = 64
 
 
 def music_genre_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +39,25 @@ def game_publisher_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     df = held_out(occurrences(df, columns), [*columns, "_occurrence"], 0.2, 5, "_test").persist()
     train = df.where(~F.col("_test"))
     test = df.where(F.col("_test"))
-    indexer = StringIndexer(inputCol="publisher", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
-    classes = indexer.labels
-    tree = DecisionTreeClassifier(maxDepth=12, maxBins=64, impurity="gini", seed=1)
-    model = tree.fit(vector_of(indexer.transform(train), ["year", "global_sales"], "label"))
-    pred = model.transform(vector_of(indexer.transform(test), ["year", "global_sales"], "label"))
+    # Rows that agree in publisher and slices are counted once; the tree needs no more of them.
+    features = ["year", "global_sales"]
+    sliced = df.select("publisher", "_test", *slice_columns(train, features, SALES_SLICES)).groupBy("publisher", *features).agg(
+        F.count_if(~F.col("_test")).alias("known"), F.count_if("_test").alias("asked"))
+    leaves = leaves_by_gini(sliced, features, "publisher", "known", PUBLISHER_DEPTH)
+    per_leaf = leaves.groupBy("_node", "publisher").agg(F.sum("known").alias("known"), F.sum("asked").alias("asked"))
+    # A leaf's class is its most frequent publisher, of equal ones the first in byte order.
+    first = F.struct(-F.col("known"), F.col("publisher").cast("binary"))
+    right = per_leaf.groupBy("_node").agg(F.min_by("asked", first).alias("right"), F.sum("asked").alias("asked"))
+    acc = right.agg(F.try_divide(F.sum("right"), F.sum("asked")).alias("a")).first()["a"]
     counts = train.groupBy("publisher").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("publisher").cast("binary")).first()
     majority = top["publisher"] if top else None
-    acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("a")).first()["a"]
     base_acc = test.agg(F.avg((F.col("publisher") == F.lit(majority)).cast("double")).alias("b")).first()["b"]
+    n_classes = counts.count()
     n_train, n_test = train.count(), test.count()
     df.unpersist()
     return spark.createDataFrame(
-        [(n_train, n_test, len(classes), acc, base_acc)],
+        [(n_train, n_test, n_classes, acc, base_acc)],
         "n_train bigint, n_test bigint, n_classes bigint, accuracy double, baseline_accuracy double",
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tabwright.operators.gini_tree import grow_gini_tree, tree_class
+from tabwright.operators.gini_tree import grow_gini_tree, leaves_by_gini, tree_class
 from tabwright.plans import trees
 from tabwright.session import job_path
 from tabwright.tables import read_table
@@ -64,3 +65,28 @@ def test_splits_that_gain_nothing_and_odd_rows(spark):
     assert nodes.count() == 7 and table.dropna().where(tree_class(nodes) != table["c"]).count() == 0
     assert grow_gini_tree(table.where("false"), ["a", "b"], "c").count() == 0
     assert grow_gini_tree(table.where("c = 'x'"), ["a", "b"], "c").count() == 1
+
+
+def test_leaves_of_many_classes_match_a_plain_search(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(a), int(b), f"c{(a // 4) * 40 + rng.integers(40)}", int(rng.integers(0, 4))) for a, b in rng.integers(0, 12, (400, 2))]
+    got = leaves_by_gini(spark.createDataFrame(rows, "a int, b int, label string, n long"), ["a", "b"], "label", "n", 3).collect()
+
+    def purity(part):
+        total = Counter()
+        for *_, label, n in part:
+            total[label] += n
+        return sum(n * n for n in total.values()) / sum(total.values())
+
+    def led(part, node, depth):
+        learned = [r for r in part if r[3]]
+        cuts = [(purity([r for r in learned if r[f] <= at]) + purity([r for r in learned if r[f] > at]), -f, -at)
+                for f in (0, 1) for at in sorted({r[f] for r in learned})[:-1]] if depth else []
+        if not cuts or max(cuts)[0] <= purity(learned) * (1 + 1e-12):
+            return [(*r, node) for r in part]
+        _, f, at = max(cuts)
+        return led([r for r in part if r[-f] <= -at], 2 * node, depth - 1) + led([r for r in part if r[-f] > -at], 2 * node + 1, depth - 1)
+
+    want = led(rows, 1, 3)
+    assert sorted(tuple(r[c] for c in ("a", "b", "label", "n", "_node")) for r in got) == sorted(want)
+    assert len({r[-1] for r in want}) == 8
