@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions.text import PORTUGUESE_MONTHS
-from tabwright.operators.nearest import nearest_places
+from tabwright.operators.nearest import nearest_places, places_in_reach
 from tabwright.operators.runs import flagged_runs, with_interval
 from tabwright.plans import cpu, market
 from tabwright.tables import read_table
@@ -54,6 +54,16 @@ def test_nearest_places_everywhere_on_the_sphere(spark):
         p[0] for p in places if p[1] == "a" and p[2:] == (50.001, 8.001))[:7]
 
 
+def test_tasks_pass_on_few_places_beyond_the_nearest(spark):
+    # A made-up town of 12,000 places, enough for several tiles.
+    places = spark.range(12_000).select(F.lit("a").alias("kind"), "id", (50 + F.col("id") % 120 * 1e-4).alias("latitude"),
+                                        (8 + F.floor(F.col("id") / 120) * 1e-4).alias("longitude"))
+    points = spark.createDataFrame([("a", 49.999 + i % 20 * 7.3e-4, 7.999 + i // 20 * 6.1e-4) for i in range(400)],
+                                   "kind string, latitude double, longitude double")
+    assert 400 * 20 <= places_in_reach(points, places, 20, ["kind"], "id").count() <= 400 * 40
+    assert nearest_places(points, places, 20, ["kind"], "id").count() == 400 * 20
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_comparable_listings(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
