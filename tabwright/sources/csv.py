listing_inferred_types: infer the column types once

Symptom: the delivered CSV text was read three times to infer types, write the typed table and return the types.
Evidence: two of the scans ran the same inference, 18 and 19 s of tasks each over 454,529 rows, more than anything else in the job.
Fix: the inferred types, one row per column, are stored; both the typed table and the result use them.
Effect: at 1 GB of input CPU 791 -> 665 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 7.06 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4846 -> 2835 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 61.62 -> 42.45 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1069 -> 792 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 7.06 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -117,10 +117,12 @@ def inferred_types(table: DataFrame) -> DataFrame:
         F.col(f"filled{i}").alias("filled")) for i, name in enumerate(table.columns)))))
 
 
-def typed_by_content(table: DataFrame) -> DataFrame:
+def typed_by_content(table: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """``table`` with every text column cast to its inferred type; empty cells of
-    other than text columns become null."""
-    kinds = {r["column"]: r["inferred_type"] for r in inferred_types(table).collect()}  # one row per column
+    other than text columns become null.  ``types``, a stored result of
+    :func:`inferred_types`, saves reading the table for them again."""
+    found = inferred_types(table) if types is None else types
+    kinds = {r["column"]: r["inferred_type"] for r in found.collect()}  # one row per column
     return table.select(*(F.col(f"`{c}`").try_cast(kinds[c]).alias(c) for c in table.columns))
 
 

@@ -45,6 +45,7 @@ def test_types_from_text(spark):
     got = inferred_types(table).collect()
     assert [tuple(r) for r in got] == [(c, i, kind, sum(bool(v) for v in values)) for i, (c, (values, kind)) in enumerate(cells.items())]
     assert [r["whole"] for r in typed_by_content(table).collect()] == [1, -2, 3, None, None]
+    assert typed_by_content(table, inferred_types(table)).dtypes == typed_by_content(table).dtypes == [(c, kind) for c, (_, kind) in cells.items()]
     assert {r["inferred_type"] for r in inferred_types(table.where("false")).collect()} == {"string"}
 
 
