op4_ngram_jaccard_join: look up near copies in bulk

Symptom: one task of the exact search took 17 s against a median of 2.8 s (256,410 documents), and 44 s against 0.6 s with one large group of near copies.
Evidence: among near copies almost every set is a candidate of every other; each candidate was completed alone, by a binary search in about a hundred long lists.
Fix: when many candidates are left, the long lists are merged as well, which takes fewer steps; all candidates are then tested together. The candidate closest in size goes first, so a component that it links is not searched further.
Effect: at 0.6 GB of input CPU 549 -> 576 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 6046 -> 2783 s, shuffle 13.24 -> 13.24 GB, spill 0.00 -> 0.00 GB, read 14.65 -> 14.65 GB, longest task 570 -> 48 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 0.6 GB of input CPU 4150 -> 670 s, shuffle 0.65 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 508 -> 28 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -34,6 +34,7 @@ from tabwright.llm.scratch import stored
 
 ROWS = 6  # hashes per band
 BLOCK = 2048  # sets per block of a large neighbourhood
+FEW = 32  # candidates that are always probed, as merging costs something for each list
 
 
 def bands_for(threshold: float, miss: float = 1e-9) -> int:
@@ -76,20 +77,19 @@ def band_keys(sets: list[np.ndarray], bands: int) -> np.ndarray:
 
 
 class Links:
-    """Union-find over the sets of one task."""
+    """The components of one task's sets, each named by its first set."""
 
     def __init__(self, n: int):
-        self.up = list(range(n))
+        self.first = np.arange(n)
 
-    def root(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = self.up[self.up[i]]
-            i = self.up[i]
-        return i
+    def root(self, i: int | np.ndarray) -> int | np.ndarray:
+        return self.first[i]
 
-    def join(self, i: int, j: int) -> None:
-        i, j = self.root(i), self.root(j)
-        self.up[max(i, j)] = min(i, j)
+    def join(self, i: int, others: np.ndarray) -> None:
+        """Put ``i`` and all ``others`` into one component."""
+        roots = {int(self.first[i]), *self.first[others].tolist()}
+        for root in roots - {min(roots)}:
+            self.first[self.first == root] = min(roots)
 
 
 def t_occurrence(sets: list[np.ndarray], threshold: Fraction) -> Links:
@@ -99,13 +99,14 @@ def t_occurrence(sets: list[np.ndarray], threshold: Fraction) -> Links:
     lists of those before them, so a set of size n needs T = threshold * n
     shared n-grams at least.  DivideSkip sets the L longest lists aside: a
     candidate must occur T - L times in the merged short lists and is then
-    completed by binary probes of the long ones.  Candidates already in the
-    same component are passed over.
+    completed by binary probes of the long ones.  Among near copies almost every
+    set is a candidate; merging the long lists too then takes fewer steps.
+    Candidates already in the same component are passed over.
     """
     links = Links(len(sets))
     if len(sets) < 2:
         return links
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
     codes, distinct = pd.factorize(np.concatenate([sets[i] for i in order]))
     edges = np.concatenate([[0], np.cumsum(sizes)])
@@ -115,6 +116,8 @@ def t_occurrence(sets: list[np.ndarray], threshold: Fraction) -> Links:
     begin = np.searchsorted(entries, np.arange(len(distinct)) * len(sets))
     filled = np.zeros(len(distinct), np.int64)
     up, down = threshold.numerator, threshold.denominator
+    # The n-grams that two sets must share, by the sum of their sizes.
+    least = np.fromiter((-(-up * n // (up + down)) for n in range(2 * int(sizes[-1]) + 1)), np.int64)
     for rank, i in enumerate(order):
         own = codes[edges[rank]:edges[rank + 1]]
         need = -(-up * len(own) // down)
@@ -123,15 +126,23 @@ def t_occurrence(sets: list[np.ndarray], threshold: Fraction) -> Links:
             found = found[np.argsort(filled[found], kind="stable")]
             aside = min(need - 1, int(need / (0.0085 * math.log(filled[found[-1]] + 1) + 1)))
             short, long = found[:len(found) - aside], found[len(found) - aside:]
-            merged = np.bincount(np.concatenate([ranks[begin[c]:begin[c] + filled[c]] for c in short]))
-            for other in np.flatnonzero(merged >= need - aside).tolist():
-                if links.root(order[other]) == links.root(i):
+            merged = np.bincount(np.concatenate([ranks[begin[c]:begin[c] + filled[c]] for c in short]), minlength=rank)
+            near = np.flatnonzero(merged >= need - aside)
+            # The last one is the closest in size; if it links, the rest of its component needs no search.
+            for some in (near[-1:], near[:-1]):
+                some = some[links.root(order[some]) != links.root(i)]
+                if not len(some):
                     continue
-                wanted = long * len(sets) + other
-                at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-                both = int(merged[other]) + int((entries[at] == wanted).sum())
-                if down * both >= up * (len(own) + int(sizes[other]) - both):
-                    links.join(i, order[other])
+                if len(some) > FEW and filled[long].sum() < len(some) * len(long) * math.log2(len(entries)):
+                    total = merged.copy()
+                    for c in long:  # a set stands once in a list
+                        total[ranks[begin[c]:begin[c] + filled[c]]] += 1
+                    both = total[some]
+                else:
+                    wanted = long * len(sets) + some[:, None]
+                    at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+                    both = merged[some] + (entries[at] == wanted).sum(axis=1)
+                links.join(i, order[some[both >= least[len(own) + sizes[some]]]])
         filled[own] += 1
     return links
 

@@ -9,6 +9,7 @@ import math
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -78,6 +79,29 @@ def test_similarity_join_matches_all_pairs(docs, spark):
         assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
 
 
+@pytest.mark.parametrize("few", [0, 32, 1000])
+def test_links_among_near_copies(monkeypatch, few):
+    monkeypatch.setattr(jaccard_join, "FEW", few)
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 40, 100)
+    # Copies of one set with some members changed, half of them too many for a link, and sets of few members.
+    sets = [np.unique(np.where(rng.random(100) < share, rng.integers(0, 1 << 40, 100), base)) for share in [0.03, 0.12] * 90]
+    sets += [np.unique(base[:n]) for n in (1, 1, 2, 80)]
+    probes, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *more, **named: probes.append(np.size(v)) or search(a, v, *more, **named))
+    links = jaccard_join.t_occurrence(sets, Fraction("0.85"))
+    assert few == 1000 or sum(probes) < len(sets) * 100 * 10  # not all sets are looked up in each other's lists
+    want = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            both = len(np.intersect1d(a, b))
+            if want[i] != want[j] and both >= Fraction("0.85") * (len(a) + len(b) - both):
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    assert [links.root(i) for i in range(len(sets))] == want
+    assert 2 < len(set(want)) < len(sets) - 50
+
+
 def test_fingerprints(docs):
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null").distinct()
     got = {r["doc_id"]: r for r in fingerprints.with_next(rows, "doc_id", "text", "next", 3).withColumn(
